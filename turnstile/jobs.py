@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.plans import audits, calendar, catalog, cleaning, customers, explore, features, kpis, reports, rides
+from turnstile.operators.merge import latest_per_key
 from turnstile.session import new_run_folder
 from turnstile.sources import star as star_source
 from turnstile.sources.star import read_star, read_table
@@ -353,3 +354,10 @@ def wait_bucket_photo_uptake(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_wait_quantiles_by_attraction(spark: SparkSession, source_dir: str) -> DataFrame:
     return rides.approx_wait_quantiles_by_attraction(_events(spark, source_dir), _attraction_clean(spark, source_dir))
+
+
+# Merges
+
+
+def ride_event_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    return latest_per_key(_events(spark, source_dir), ["ride_event_id"], "ingested_at")
