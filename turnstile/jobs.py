@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnstile.plans import audits, calendar, catalog, cleaning, customers, explore, features, kpis, reports, rides
 from turnstile.operators.merge import latest_per_key
@@ -19,6 +20,8 @@ from turnstile.session import new_run_folder
 from turnstile.sources import star as star_source
 from turnstile.sources.star import read_star, read_table
 from turnstile.sources.warehouse import build_warehouse as _build_warehouse
+from turnstile.streaming import jobs as stream_jobs
+from turnstile.streaming import refresh
 
 # The calendar that the insert job starts from: the first eight days of July 2025.
 SEED_CALENDAR_START = dt.date(2025, 7, 1)
@@ -361,3 +364,61 @@ def approx_wait_quantiles_by_attraction(spark: SparkSession, source_dir: str) ->
 
 def ride_event_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_per_key(_events(spark, source_dir), ["ride_event_id"], "ingested_at")
+
+
+# Streaming: each job runs its stream over everything that has arrived, in a
+# new output and checkpoint folder under the shared root, and returns the
+# committed result.
+
+
+def _run_stream(spark: SparkSession, source_dir: str, purpose: str, start) -> str:
+    folder = new_run_folder(spark, purpose)
+    query = start(spark, source_dir, f"{folder}/output", f"{folder}/checkpoint")
+    query.awaitTermination()
+    return f"{folder}/output"
+
+
+def stream_visits_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = _run_stream(spark, source_dir, "stream-visits-clean", stream_jobs.start_visits_clean)
+    return stream_jobs.read_appended(spark, out)
+
+
+def stream_ride_events_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = _run_stream(spark, source_dir, "stream-ride-events-clean", stream_jobs.start_ride_events_clean)
+    return stream_jobs.read_appended(spark, out)
+
+
+def stream_wait_bucket_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = _run_stream(spark, source_dir, "stream-wait-buckets", stream_jobs.start_wait_bucket_summary)
+    return stream_jobs.read_wait_bucket_summary(spark, out)
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = _run_stream(spark, source_dir, "stream-daily-revenue", stream_jobs.start_daily_revenue)
+    return stream_jobs.read_daily_revenue(spark, out)
+
+
+def stream_attraction_hourly_rides(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = _run_stream(spark, source_dir, "stream-hourly-rides", stream_jobs.start_attraction_hourly_rides)
+    return stream_jobs.read_attraction_hourly_rides(spark, out)
+
+
+# Incremental refresh
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str, steps: int = 3) -> DataFrame:
+    """Backfill the cleaned fact tables in ``steps`` arrival windows, then a final catch-up run.
+
+    The window ends are spread evenly between the earliest and latest arrival
+    time of the visits, found by one aggregate.
+    """
+    target = new_run_folder(spark, "refresh")
+    span = read_table(spark, source_dir, "fact_visits").agg(
+        F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")
+    ).first()
+    if span["lo"] is not None and steps > 1:
+        width = (span["hi"] - span["lo"]) / steps
+        for i in range(1, steps):
+            refresh.refresh_once(spark, source_dir, target, until=span["lo"] + width * i)
+    refresh.refresh_once(spark, source_dir, target)
+    return refresh.refresh_status(spark, target)
