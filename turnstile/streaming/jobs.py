@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from turnstile.functions import dates, money, stats
 from turnstile.plans import cleaning, features
@@ -97,30 +96,21 @@ def read_daily_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
     ).orderBy(F.col("visit_date").asc_nulls_first())
 
 
-FIRST_ARRIVAL_SCHEMA = "ride_event_id long, attraction_id long, wait_minutes int, ingested_at timestamp"
-
-
-def first_arrival_function():
-    """The per-id state function: emit an id's earliest-arriving row once.
-
-    Built inside a function so that it is shipped to executors by value and
-    needs nothing but pandas there.
-    """
+def _count_first_arrivals(output_dir: str, lookup: DataFrame):
+    """``foreachBatch`` body: count ids first seen in this batch per attraction and hour."""
+    sink = write_batch_sums(output_dir, ["attraction_id", "window_start"], ["rides", "wait_sum"])
 
-    def first_arrival(key, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        first = None
-        for pdf in batches:
-            row = pdf.loc[[pdf["ingested_at"].idxmin()]]
-            if first is None or row["ingested_at"].iloc[0] < first["ingested_at"].iloc[0]:
-                first = row
-        state.update((True,))
-        yield first[["ride_event_id", "attraction_id", "wait_minutes", "ingested_at"]].reset_index(drop=True)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new_ids = batch.where(F.col("first_batch_at") == F.col("last_batch_at"))
+        counted = new_ids.select(
+            F.col("first.attraction_id").alias("raw_attraction_id"),
+            F.timestamp_seconds(F.floor(F.unix_seconds("first.ingested_at") / 3600) * 3600).alias("window_start"),
+            F.lit(1).cast("bigint").alias("rides"),
+            F.coalesce(F.col("first.wait_minutes"), F.lit(0)).cast("bigint").alias("wait_sum"),
+        ).join(lookup, "raw_attraction_id", "left")
+        sink(counted, batch_id)
 
-    return first_arrival
+    return write
 
 
 def start_attraction_hourly_rides(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
@@ -128,33 +118,29 @@ def start_attraction_hourly_rides(spark: SparkSession, source_dir: str, output_d
                                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Count each ride-event id once, per canonical attraction and UTC arrival hour.
 
-    A keyed state per event id remembers that the id was counted; within a
-    micro-batch the earliest arrival of a new id is the one kept.  The counted
-    rows are reduced per (attraction, hour) in each batch and written as
-    replayable partial sums.  The state grows with the number of distinct ids,
-    so large deployments should run it on the RocksDB state store.
+    A streaming aggregation keyed by event id keeps, in the state store, the
+    id's earliest-arriving row (``min_by`` on ``ingested_at``) and the first
+    and latest micro-batch that touched it (``current_timestamp()`` is fixed
+    per micro-batch and restored when a batch is replayed).  In update mode
+    each batch emits the ids it touched; those whose first and latest batch
+    coincide are new and are counted, per (attraction, hour), as replayable
+    partial sums.  Rows arrive in ``ingested_at`` order, so a later batch
+    never holds an earlier arrival of an id already counted.  The state grows
+    with the number of distinct ids; large deployments should use the RocksDB
+    state store provider.
     """
-    events = stream_table(spark, source_dir, "fact_ride_events", max_files_per_trigger).select(
-        "ride_event_id", "attraction_id", "wait_minutes", "ingested_at"
+    events = stream_table(spark, source_dir, "fact_ride_events", max_files_per_trigger).withColumn(
+        "batch_at", F.current_timestamp()
     )
-    firsts = events.groupBy("ride_event_id").applyInPandasWithState(
-        first_arrival_function(), FIRST_ARRIVAL_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    per_id = events.groupBy("ride_event_id").agg(
+        F.min_by(F.struct("attraction_id", "wait_minutes", "ingested_at"), F.col("ingested_at")).alias("first"),
+        F.min("batch_at").alias("first_batch_at"),
+        F.max("batch_at").alias("last_batch_at"),
     )
     lookup = cleaning.attraction_lookup(
         cleaning.dim_attraction_clean(read_table(spark, source_dir, "dim_attraction"))
     ).select("raw_attraction_id", "attraction_id")
-    counted = (
-        firsts.withColumnRenamed("attraction_id", "raw_attraction_id")
-        .join(lookup, "raw_attraction_id", "left")
-        .select(
-            "attraction_id",
-            F.timestamp_seconds(F.floor(F.unix_seconds("ingested_at") / 3600) * 3600).alias("window_start"),
-            F.lit(1).cast("bigint").alias("rides"),
-            F.coalesce(F.col("wait_minutes"), F.lit(0)).cast("bigint").alias("wait_sum"),
-        )
-    )
-    sink = write_batch_sums(output_dir, ["attraction_id", "window_start"], ["rides", "wait_sum"])
-    return _start(counted, output_dir, checkpoint_dir, trigger, "append", sink)
+    return _start(per_id, output_dir, checkpoint_dir, trigger, "update", _count_first_arrivals(output_dir, lookup))
 
 
 def read_attraction_hourly_rides(spark: SparkSession, output_dir: str) -> DataFrame:
