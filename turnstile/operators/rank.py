@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.operators.lookup import broadcast_if_small
+from turnstile.operators.lookup import DEFAULT_BROADCAST_ROWS
 from turnstile.session import ensure_checkpoint_dir
 
 
@@ -52,12 +52,15 @@ def value_ranks(
     descending: bool = False,
     nulls_last: bool | None = None,
     ranges: int | None = None,
-) -> DataFrame:
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> tuple[DataFrame, bool]:
     """Distinct ``(partition_cols, order_col)`` pairs with ``rank`` and ``group_size``.
 
     ``rank`` is the SQL rank of the value within its group and ``group_size``
     the number of rows in the group.  NULL ordering follows Spark's defaults
-    (first ascending, last descending) unless ``nulls_last`` is given.
+    (first ascending, last descending) unless ``nulls_last`` is given.  Also
+    returns whether the table has at most ``broadcast_rows`` rows, counted on
+    the checkpointed distinct values, so callers may broadcast it.
     """
     if nulls_last is None:
         nulls_last = descending
@@ -74,6 +77,7 @@ def value_ranks(
         .withColumn("_slice", F.spark_partition_id())
         .checkpoint(eager=True)
     )
+    small = sliced.limit(broadcast_rows + 1).count() <= broadcast_rows
 
     in_slice = Window.partitionBy("_slice", *part).orderBy(_sort_key(order_col, descending, nulls_last))
     local = sliced.withColumn(
@@ -91,16 +95,18 @@ def value_ranks(
         ),
         F.sum("_slice_n").over(Window.partitionBy(*part)).alias("group_size"),
     )
-    offsets = broadcast_if_small(offsets)
+    if small:
+        offsets = F.broadcast(offsets)
     on = _null_safe_on(local, offsets, part) if part else None
     on = (local["_slice"] == offsets["_slice"]) & on if on is not None else local["_slice"] == offsets["_slice"]
     joined = local.join(offsets, on, "inner")
-    return joined.select(
+    ranks = joined.select(
         *[local[c] for c in part],
         local[order_col],
         (local["_before_in_slice"] + offsets["_before_slices"] + 1).cast("int").alias("rank"),
         offsets["group_size"].cast("bigint").alias("group_size"),
     )
+    return ranks, small
 
 
 def with_rank(
@@ -112,9 +118,11 @@ def with_rank(
     ranges: int | None = None,
 ) -> DataFrame:
     """``df`` plus ``rank`` and ``group_size`` columns (see :func:`value_ranks`)."""
-    ranks = value_ranks(df, partition_cols, order_col, descending, nulls_last, ranges)
+    ranks, small = value_ranks(df, partition_cols, order_col, descending, nulls_last, ranges)
     keys = [*partition_cols, order_col]
-    ranks = broadcast_if_small(ranks.select(*[F.col(c).alias(f"_r_{c}") for c in keys], "rank", "group_size"))
+    ranks = ranks.select(*[F.col(c).alias(f"_r_{c}") for c in keys], "rank", "group_size")
+    if small:
+        ranks = F.broadcast(ranks)
     cond = None
     for c in keys:
         term = df[c].eqNullSafe(ranks[f"_r_{c}"])

@@ -21,8 +21,12 @@ def view_plans(star: Star) -> dict[str, Callable[[], DataFrame]]:
     durations = features.visit_duration(visits_clean)
     buckets = features.wait_buckets(events_clean)
 
+    built: dict[str, DataFrame] = {}
+
     def segments() -> DataFrame:
-        return features.guest_spend_segments(visits_clean, guests_clean)
+        if "segments" not in built:
+            built["segments"] = features.guest_spend_segments(visits_clean, guests_clean)
+        return built["segments"]
 
     return {
         "vw_dim_attraction_clean": lambda: attraction_clean,
