@@ -17,8 +17,9 @@ from turnstile.operators.rank import with_rank
 from turnstile.plans.calendar import dim_date
 from turnstile.plans.features import purchases_per_visit
 
-# Accuracy of the distinct-guest sketch: 1% relative standard deviation.
-UNIQUE_GUESTS_RSD = 0.01
+# Size of the distinct-guest sketch: 2^14 registers, about 0.8% standard error
+# once a day's guests outgrow the sketch's exact list of hash coupons.
+UNIQUE_GUESTS_LG_K = 14
 
 
 def rides_per_visit(events: DataFrame) -> DataFrame:
@@ -133,7 +134,14 @@ def late_arrivals_by_day(visits: DataFrame) -> DataFrame:
 
 
 def approx_daily_unique_guests(visits: DataFrame) -> DataFrame:
-    """Visit rows and a sketch estimate of distinct guest ids per visit date."""
+    """Visit rows and a sketch estimate of distinct guest ids per visit date.
+
+    The DataSketches HLL sketch keeps a day's hashed ids exactly while they are
+    few and turns into a fixed-size HLL array only for large days, so a quiet
+    day is counted without the register collisions that make a plain
+    HyperLogLog undercount small sets.  Sketches merge across partial
+    aggregates, so no task sees more than its own rows.
+    """
     return (
         visits.select(
             dates.date_key(dates.strict_date(F.col("visit_date"))).alias("date_id"), "guest_id"
@@ -142,7 +150,9 @@ def approx_daily_unique_guests(visits: DataFrame) -> DataFrame:
         .groupBy("date_id")
         .agg(
             F.count(F.lit(1)).alias("visit_count"),
-            F.approx_count_distinct("guest_id", UNIQUE_GUESTS_RSD).cast("double").alias("approx_unique_guests"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("guest_id", UNIQUE_GUESTS_LG_K))
+            .cast("double")
+            .alias("approx_unique_guests"),
         )
         .orderBy("date_id")
     )

@@ -137,7 +137,9 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
         _CHECKED[key] = all(types[f.name] == f.dataType for f in SCHEMAS[table].fields)
         return conformed
     if _CHECKED[key]:
-        return spark.read.schema(SCHEMAS[table]).parquet(path)
+        # Partition folders (such as the warehouse's visit month) add columns
+        # even under a given schema; keep only the declared ones.
+        return spark.read.schema(SCHEMAS[table]).parquet(path).select(*SCHEMAS[table].fieldNames())
     return conform(spark.read.parquet(path), table)
 
 
