@@ -252,6 +252,12 @@ def guest_visit_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.guest_visit_gaps(read_table(spark, source_dir, "fact_visits"), read_table(spark, source_dir, "dim_guest"))
 
 
+def guest_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.guest_cohort_retention(
+        read_table(spark, source_dir, "fact_visits"), read_table(spark, source_dir, "dim_guest")
+    )
+
+
 def guest_360(spark: SparkSession, source_dir: str) -> DataFrame:
     visits_clean = _visits_clean(spark, source_dir)
     guests_clean = _guests_clean(spark, source_dir)
@@ -359,6 +365,10 @@ def approx_wait_quantiles_by_attraction(spark: SparkSession, source_dir: str) ->
     return rides.approx_wait_quantiles_by_attraction(_events(spark, source_dir), _attraction_clean(spark, source_dir))
 
 
+def wait_satisfaction_by_attraction(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rides.wait_satisfaction_by_attraction(_events(spark, source_dir), _attraction_clean(spark, source_dir))
+
+
 # Merges
 
 

@@ -9,6 +9,7 @@ from turnstile.functions import money, text
 from turnstile.operators.audit import orphan_count, rule_counts
 from turnstile.operators.lookup import broadcast_if_small
 from turnstile.plans import cleaning
+from turnstile.session import ensure_checkpoint_dir
 from turnstile.sources.star import Star
 
 # Relationship labels of the orphan audit, in report order.
@@ -95,12 +96,16 @@ def duplicate_ride_events(events: DataFrame) -> DataFrame:
 def orphan_rows(fact: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Fact rows whose key is NULL or matches no parent key.
 
-    The orphaned key values are found first from one row per distinct key; when
-    that set is small it is broadcast and the fact table is filtered in place,
-    so the fact rows are never shuffled by a possibly skewed key.
+    The orphaned key values are found first from one row per distinct key and
+    checkpointed to the shared checkpoint folder, so they are computed once
+    and their size is read from the stored rows.  When that set is small it is
+    broadcast and the fact table is filtered in place, so the fact rows are
+    never shuffled by a possibly skewed key; otherwise adaptive execution
+    splits skewed partitions of the semi join.
     """
+    ensure_checkpoint_dir(fact.sparkSession)
     keys = fact.select(F.col(fk).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    missing = keys.join(parent.select(F.col(pk).alias("_k")), "_k", "left_anti")
+    missing = keys.join(parent.select(F.col(pk).alias("_k")), "_k", "left_anti").checkpoint(eager=True)
     missing = broadcast_if_small(missing)
     matched = fact.join(missing, fact[fk] == missing["_k"], "left_semi")
     return matched.unionByName(fact.where(F.col(fk).isNull()))

@@ -2,10 +2,12 @@
 
 The calendar is generated, not stored: ``sequence`` over the requested range
 is exploded into one row per day.  Its default range is the earliest to the
-latest date that any visit yields, found by one aggregate over the visits, so
-the whole plan stays lazy and the calendar never passes through the driver.
-A three-year calendar is about 1,100 rows whatever the size of the facts,
-which is why jobs may broadcast it.
+latest date that any visit yields.  Those two dates are found by one
+aggregate over the visit-date column and fetched (two values), so the
+calendar's plan holds only literals: its size is known exactly, checking it
+for a broadcast reads no fact rows, and later joins do not rescan the visits
+to rebuild it.  A three-year calendar is about 1,100 rows whatever the size
+of the facts.
 """
 
 from __future__ import annotations
@@ -32,11 +34,15 @@ def _calendar_rows(day: Column) -> list[Column]:
     ]
 
 
-def calendar_between(spark: SparkSession, start: dt.date | str, end: dt.date | str) -> DataFrame:
-    """Calendar rows for every day from ``start`` to ``end`` inclusive."""
-    bounds = spark.range(1).select(
-        F.to_date(F.lit(str(start))).alias("lo"), F.to_date(F.lit(str(end))).alias("hi")
-    )
+def _date_literal(day: dt.date | str | None) -> Column:
+    if day is None:
+        return F.lit(None).cast("date")
+    return F.to_date(F.lit(str(day)))
+
+
+def calendar_between(spark: SparkSession, start: dt.date | str | None, end: dt.date | str | None) -> DataFrame:
+    """Calendar rows for every day from ``start`` to ``end`` inclusive (none if either is None)."""
+    bounds = spark.range(1).select(_date_literal(start).alias("lo"), _date_literal(end).alias("hi"))
     return _explode_range(bounds)
 
 
@@ -55,12 +61,11 @@ def visit_date_bounds(visits: DataFrame) -> DataFrame:
 
 def dim_date(visits: DataFrame, start: dt.date | str | None = None, end: dt.date | str | None = None) -> DataFrame:
     """Calendar over ``start``..``end``, by default the span of the visits."""
-    bounds = visit_date_bounds(visits)
-    if start is not None:
-        bounds = bounds.withColumn("lo", F.to_date(F.lit(str(start))))
-    if end is not None:
-        bounds = bounds.withColumn("hi", F.to_date(F.lit(str(end))))
-    return _explode_range(bounds)
+    if start is None or end is None:
+        lo, hi = visit_date_bounds(visits).first()
+        start = lo if start is None else start
+        end = hi if end is None else end
+    return calendar_between(visits.sparkSession, start, end)
 
 
 def visit_date_key(visit_date: Column) -> Column:

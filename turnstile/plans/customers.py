@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.functions import dates, money, text
+from turnstile.functions import dates, money, stats, text
 from turnstile.functions.clock import stay_minutes
 from turnstile.operators.lookup import broadcast_if_small
 from turnstile.operators.ordered import with_previous
@@ -192,3 +192,44 @@ def guest_visit_gaps(visits: DataFrame, guests: DataFrame) -> DataFrame:
             F.datediff("last_visit_date", "first_visit_date").cast("double") / (F.col("visit_days") - 1).cast("double"),
         ).alias("mean_gap_days"),
     )
+
+
+def guest_cohort_retention(visits: DataFrame, guests: DataFrame) -> DataFrame:
+    """Return visits of registered guests, by the month of their first visit.
+
+    A guest's cohort is the month of their earliest strictly parsed visit date.
+    For every cohort and every later month in which any of its guests came
+    back: the number of those guests (``active_guests``), the cohort's size and
+    their ratio.  Month 0 is the cohort month itself, where every guest is
+    active.  Visits are reduced to distinct (guest, month) pairs map-side, so
+    the shared walk-up account becomes at most one row per month before any
+    shuffle by guest.
+    """
+    day = dates.strict_date(F.col("visit_date"))
+    month = (F.year(day) * 12 + F.month(day) - 1).alias("m")
+    pairs = (
+        visits.where(F.col("guest_id").isNotNull())
+        .select("guest_id", month)
+        .where(F.col("m").isNotNull())
+        .distinct()
+        .join(guests.select("guest_id"), "guest_id", "left_semi")
+    )
+    first = pairs.groupBy("guest_id").agg(F.min("m").alias("m0"))
+    active = (
+        pairs.join(first, "guest_id", "inner")
+        .groupBy("m0", (F.col("m") - F.col("m0")).cast("int").alias("months_since_first"))
+        .agg(F.count(F.lit(1)).alias("active_guests"))
+    )
+    sizes = active.where(F.col("months_since_first") == 0).select("m0", F.col("active_guests").alias("cohort_size"))
+    cohort = F.format_string("%04d-%02d", F.floor(F.col("m0") / 12).cast("int"), (F.col("m0") % 12 + 1).cast("int"))
+    return (
+        active.join(sizes, "m0", "inner")
+        .select(
+            cohort.alias("cohort_month"),
+            "months_since_first",
+            "active_guests",
+            "cohort_size",
+            stats.share(F.col("active_guests"), F.col("cohort_size")).alias("retention_rate"),
+        )
+        .orderBy("cohort_month", "months_since_first")
+    )

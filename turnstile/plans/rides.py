@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from turnstile.functions import stats
 from turnstile.functions.clock import clock_hour
 from turnstile.plans.cleaning import attraction_lookup, ride_events_lookup_free
-from turnstile.plans.features import wait_bucket
+from turnstile.plans.features import bucket_rank, wait_bucket
 from turnstile.plans.reports import APPROX_ACCURACY
 
 LONG_WAIT_MINUTES = 45
@@ -113,3 +113,44 @@ def approx_wait_quantiles_by_attraction(events: DataFrame, attraction_clean: Dat
         .orderBy("attraction_id")
     )
 
+
+
+# A rating at or below this counts as a poor ride experience.
+LOW_RATING = 2
+
+
+def wait_satisfaction_by_attraction(events: DataFrame, attraction_clean: DataFrame) -> DataFrame:
+    """How ratings fall as waits grow: per canonical attraction and wait bucket,
+    rides, rated rides, exact mean rating and the share of low ratings.
+
+    Events with an unknown or NULL attraction are left out.  Like the other
+    reports here, events are first reduced per raw attraction id and bucket.
+    """
+    rows = ride_events_lookup_free(events).withColumn("wait_bucket", wait_bucket(F.col("wait_minutes")))
+    rating = F.col("satisfaction_rating")
+    per_raw = rows.groupBy("raw_attraction_id", "wait_bucket").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(rating).alias("_rated"),
+        F.sum(rating.cast("bigint")).alias("_rating_sum"),
+        F.count_if(rating <= LOW_RATING).alias("_low"),
+    )
+    return (
+        per_raw.join(attraction_lookup(attraction_clean), "raw_attraction_id", "inner")
+        .where(F.col("attraction_id").isNotNull())
+        .groupBy("attraction_id", "wait_bucket")
+        .agg(
+            F.sum("_n").cast("bigint").alias("rides"),
+            F.sum("_rated").cast("bigint").alias("rated_rides"),
+            F.sum("_rating_sum").alias("_rating_sum"),
+            F.sum("_low").alias("_low"),
+        )
+        .select(
+            "attraction_id",
+            "wait_bucket",
+            "rides",
+            "rated_rides",
+            stats.rounded_ratio(F.col("_rating_sum"), F.col("rated_rides")).alias("average_rating"),
+            stats.share(F.col("_low"), F.col("rated_rides")).alias("low_rating_share"),
+        )
+        .orderBy("attraction_id", bucket_rank(F.col("wait_bucket")))
+    )
