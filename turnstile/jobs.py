@@ -81,7 +81,7 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 def insert_missing_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     existing = calendar.calendar_between(spark, SEED_CALENDAR_START, SEED_CALENDAR_END)
     wired = calendar.wire_visit_dates(read_table(spark, source_dir, "fact_visits"))
-    return calendar.insert_missing_dates(existing, calendar.calendar_for_keys(wired))
+    return calendar.insert_missing_dates(existing, calendar.calendar_for_keys(wired), incoming_unique=True)
 
 
 def wire_visit_dates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,15 +29,19 @@ def upsert_latest(existing: DataFrame, incoming: DataFrame, keys: Sequence[str],
     return latest_per_key(existing.unionByName(incoming), keys, order_col)
 
 
-def insert_missing(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def insert_missing(existing: DataFrame, incoming: DataFrame, key: str, incoming_unique: bool = False) -> DataFrame:
     """Add the ``incoming`` rows whose ``key`` is new; existing rows win.
 
     Incoming rows are made unique on the key first and NULL keys are never
     inserted, so running the insert again on its own output adds nothing.
+    Callers whose incoming rows are unique on the key by construction pass
+    ``incoming_unique``: the de-duplication keeps one row per key with
+    ``first`` over every column, which for text columns is a sort-based
+    aggregate, and the optimizer may push it below an earlier ``distinct`` of
+    the key onto the full input.
     """
-    fresh = (
-        incoming.where(F.col(key).isNotNull())
-        .dropDuplicates([key])
-        .join(existing.select(key), key, "left_anti")
-    )
+    rows = incoming.where(F.col(key).isNotNull())
+    if not incoming_unique:
+        rows = rows.dropDuplicates([key])
+    fresh = rows.join(existing.select(key), key, "left_anti")
     return existing.unionByName(fresh.select(*existing.columns))

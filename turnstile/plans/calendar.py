@@ -108,11 +108,19 @@ def calendar_daily_visits(calendar: DataFrame, wired: DataFrame) -> DataFrame:
 
 
 def calendar_for_keys(keys: DataFrame, key_col: str = "date_id") -> DataFrame:
-    """Calendar rows for the distinct non-NULL ``YYYYMMDD`` keys in ``keys``."""
-    day = dates.date_from_key(F.col(key_col))
-    return keys.where(F.col(key_col).isNotNull()).select(key_col).distinct().select(*_calendar_rows(day))
+    """Calendar rows for the distinct non-NULL ``YYYYMMDD`` keys in ``keys``.
+
+    The key is kept as it is rather than rebuilt from the day it names, so a
+    join on it that the optimizer pushes below the ``distinct`` compares plain
+    integers per row.
+    """
+    distinct = keys.where(F.col(key_col).isNotNull()).select(F.col(key_col).alias("date_id")).distinct()
+    day = dates.date_from_key(F.col("date_id"))
+    return distinct.select("date_id", *_calendar_rows(day)[1:])
 
 
-def insert_missing_dates(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+def insert_missing_dates(existing: DataFrame, incoming: DataFrame, incoming_unique: bool = False) -> DataFrame:
     """Add calendar rows whose ``date_id`` is new; existing rows are kept as they are."""
-    return insert_missing(existing.select(*CALENDAR_COLUMNS), incoming.select(*CALENDAR_COLUMNS), "date_id")
+    return insert_missing(
+        existing.select(*CALENDAR_COLUMNS), incoming.select(*CALENDAR_COLUMNS), "date_id", incoming_unique
+    )

@@ -49,16 +49,26 @@ def view_plans(star: Star) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def register_views(spark: SparkSession, star: Star) -> DataFrame:
-    """Register the 17 views (replacing any of the same name) and count their rows.
+def publish_views(star: Star) -> list[str]:
+    """Register the 17 views, replacing any of the same name; returns their names.
 
-    Counts are read back through SQL, so each row also shows the view answers
-    queries by name.  The counts form one union, planned and run as one job.
+    Registering only stores each lazy plan under its name; nothing runs until
+    a query reads a view.
     """
     names = []
     for name, build in view_plans(star).items():
         build().createOrReplaceTempView(name)
         names.append(name)
+    return names
+
+
+def register_views(spark: SparkSession, star: Star) -> DataFrame:
+    """Register the 17 views (replacing any of the same name) and count their rows.
+
+    Counts are read back through SQL, so each row also shows the view answers
+    queries by name.  The counts form one union, planned and run as one job.
+    """
+    names = publish_views(star)
     parts = [
         spark.sql(f"SELECT '{name}' AS view_name, COUNT(*) AS row_count FROM {name}") for name in names
     ]
@@ -110,4 +120,4 @@ def validation_report(star: Star) -> DataFrame:
     return out
 
 
-__all__ = ["register_views", "validation_report", "view_plans"]
+__all__ = ["publish_views", "register_views", "validation_report", "view_plans"]

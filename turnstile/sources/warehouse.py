@@ -58,9 +58,9 @@ def build_warehouse(
             )
         else:
             df.write.mode("overwrite").parquet(path)
-    from turnstile.plans.catalog import register_views
+    from turnstile.plans.catalog import publish_views
 
-    register_views(spark, read_star(spark, output_dir))
+    publish_views(read_star(spark, output_dir))
     return warehouse_counts(spark, output_dir)
 
 
