@@ -3,7 +3,10 @@
 The raw folder is only read.  The output folder receives seven tables by
 overwrite: the five raw tables other than visits as they are, visits with the
 date key rewired, and the calendar.  Visits are partitioned by visit month so
-that month filters prune whole folders.  Each table is replaced by a single
+that month filters prune whole folders; a rebalance on the month lets adaptive
+execution cut each month into a few files of its advisory partition size,
+splitting busy months and merging quiet ones, instead of every task writing
+one small file per month.  Each table is replaced by a single
 write job, so re-running the build, or running it after a stop part-way,
 leaves the same seven tables.
 """
@@ -51,7 +54,7 @@ def build_warehouse(
             month = F.floor(F.col("date_id") / 100).cast("int")
             (
                 df.withColumn(MONTH_COLUMN, month)
-                .sortWithinPartitions(MONTH_COLUMN)
+                .hint("rebalance", MONTH_COLUMN)
                 .write.mode("overwrite")
                 .partitionBy(MONTH_COLUMN)
                 .parquet(path)

@@ -132,13 +132,20 @@ def refresh_once(spark: SparkSession, source_dir: str, target_dir: str, until: d
 
 
 def refresh_status(spark: SparkSession, target_dir: str) -> DataFrame:
-    """Per merged table: current row count (distinct keys) and latest merged arrival."""
+    """Per merged table: current row count (distinct keys) and latest merged arrival.
+
+    Both come from the committed rows without building the current table: it
+    has one row per key, and a later run only merges rows that arrived after
+    everything merged before, so the latest arrival over all committed rows is
+    the latest in the current table.  Only the key and arrival columns are
+    read, and only distinct keys cross the shuffle.
+    """
     parts = []
     for name in TABLES:
-        table = current_table(spark, target_dir, name)
-        arrival = F.max("ingested_at") if "ingested_at" in table.columns else F.lit(None).cast("timestamp")
+        rows = _committed(spark, target_dir, name)
+        arrival = F.max("ingested_at") if "ingested_at" in rows.columns else F.lit(None).cast("timestamp")
         parts.append(
-            table.agg(F.count(F.lit(1)).alias("row_count"), arrival.alias("max_ingested_at")).select(
+            rows.agg(F.count_distinct(KEYS[name]).alias("row_count"), arrival.alias("max_ingested_at")).select(
                 F.lit(name).alias("table_name"), "row_count", "max_ingested_at"
             )
         )
