@@ -313,6 +313,10 @@ def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.monthly_revenue(_visits_clean(spark, source_dir), _purchases_clean(spark, source_dir))
 
 
+def promo_code_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.promo_code_monthly(_visits_clean(spark, source_dir), _purchases_clean(spark, source_dir))
+
+
 def season_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.season_revenue(_visits_clean(spark, source_dir), _purchases_clean(spark, source_dir))
 

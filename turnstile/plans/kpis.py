@@ -61,6 +61,35 @@ def monthly_revenue(visits_clean: DataFrame, purchases_clean: DataFrame) -> Data
     )
 
 
+def promo_code_monthly(visits_clean: DataFrame, purchases_clean: DataFrame) -> DataFrame:
+    """When each campaign pays off: per calendar month and normalised promotion
+    code, visits, visit spend, parsed in-park purchases and their revenue.
+
+    Visits without a parseable date are left out.  Purchases are reduced to
+    one row per visit before the join, and the (month, code) aggregate is
+    partial, so the code most visits carry (NONE) is reduced map-side.
+    """
+    v = _with_purchases(dated_visits(visits_clean), purchases_clean)
+    return (
+        v.groupBy(F.date_format("d", "yyyy-MM").alias("month"), "promotion_code_clean")
+        .agg(
+            F.count(F.lit(1)).alias("visit_count"),
+            money.cents_sum(F.col("spend_cents_clean")).alias("_spend"),
+            F.sum("parsed_purchases").alias("_purchases"),
+            F.sum("purchase_cents").alias("_park"),
+        )
+        .select(
+            "month",
+            "promotion_code_clean",
+            "visit_count",
+            money.to_dollars(F.col("_spend")).alias("visit_revenue"),
+            F.coalesce(F.col("_purchases"), F.lit(0)).cast("bigint").alias("in_park_purchase_count"),
+            money.to_dollars(F.col("_park")).alias("in_park_revenue"),
+        )
+        .orderBy("month", "promotion_code_clean")
+    )
+
+
 def season_revenue(visits_clean: DataFrame, purchases_clean: DataFrame) -> DataFrame:
     """Visits, visit spend and purchase revenue per calendar year and season."""
     v = _with_purchases(dated_visits(visits_clean), purchases_clean)
