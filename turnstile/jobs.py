@@ -369,6 +369,12 @@ def approx_wait_quantiles_by_attraction(spark: SparkSession, source_dir: str) ->
     return rides.approx_wait_quantiles_by_attraction(_events(spark, source_dir), _attraction_clean(spark, source_dir))
 
 
+def attraction_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rides.attraction_rating_trend(
+        _events(spark, source_dir), _attraction_clean(spark, source_dir), read_table(spark, source_dir, "fact_visits")
+    )
+
+
 def wait_satisfaction_by_attraction(spark: SparkSession, source_dir: str) -> DataFrame:
     return rides.wait_satisfaction_by_attraction(_events(spark, source_dir), _attraction_clean(spark, source_dir))
 

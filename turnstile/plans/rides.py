@@ -9,10 +9,10 @@ hot shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.functions import stats
+from turnstile.functions import dates, stats
 from turnstile.functions.clock import clock_hour
 from turnstile.plans.cleaning import attraction_lookup, ride_events_lookup_free
 from turnstile.plans.features import bucket_rank, wait_bucket
@@ -154,3 +154,44 @@ def wait_satisfaction_by_attraction(events: DataFrame, attraction_clean: DataFra
         )
         .orderBy("attraction_id", bucket_rank(F.col("wait_bucket")))
     )
+
+
+def attraction_rating_trend(events: DataFrame, attraction_clean: DataFrame, visits: DataFrame) -> DataFrame:
+    """Monthly mean satisfaction per canonical attraction, with the change
+    against the attraction's previous month that had ratings.
+
+    A ride's month is its visit's month (strict visit date); rides whose visit
+    is unknown or undated, or whose attraction is unknown, are left out.  Rated
+    rides are first reduced per (visit, raw attraction), so the fact-to-fact
+    join to visits carries one row per pair; the window then runs per
+    attraction over at most one row per month.
+    """
+    rating = F.col("satisfaction_rating")
+    per_visit = (
+        events.where(rating.isNotNull())
+        .groupBy("visit_id", F.col("attraction_id").alias("raw_attraction_id"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(rating.cast("bigint")).alias("_s"))
+    )
+    months = visits.select(
+        "visit_id", F.date_format(dates.strict_date(F.col("visit_date")), "yyyy-MM").alias("month")
+    ).where(F.col("month").isNotNull())
+    monthly = (
+        per_visit.join(months, "visit_id", "inner")
+        .join(attraction_lookup(attraction_clean), "raw_attraction_id", "inner")
+        .where(F.col("attraction_id").isNotNull())
+        .groupBy("attraction_id", "month")
+        .agg(F.sum("_n").cast("bigint").alias("rated_rides"), F.sum("_s").alias("_s"))
+        .withColumn("average_rating", stats.rounded_ratio(F.col("_s"), F.col("rated_rides")))
+    )
+    previous = F.lag("average_rating").over(Window.partitionBy("attraction_id").orderBy("month"))
+    return (
+        monthly.select(
+            "attraction_id",
+            "month",
+            "rated_rides",
+            "average_rating",
+            previous.alias("previous_average_rating"),
+        )
+        .withColumn("rating_change", F.round(F.col("average_rating") - F.col("previous_average_rating"), 2))
+        .orderBy("attraction_id", "month")
+    )
