@@ -258,6 +258,10 @@ def guest_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def guest_visit_frequency_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.guest_visit_frequency_bands(_visits_clean(spark, source_dir), read_table(spark, source_dir, "dim_guest"))
+
+
 def guest_360(spark: SparkSession, source_dir: str) -> DataFrame:
     visits_clean = _visits_clean(spark, source_dir)
     guests_clean = _guests_clean(spark, source_dir)

@@ -233,3 +233,44 @@ def guest_cohort_retention(visits: DataFrame, guests: DataFrame) -> DataFrame:
         )
         .orderBy("cohort_month", "months_since_first")
     )
+
+
+# Visit-count bands: label, fewest and most visits (None: no upper limit).
+VISIT_BANDS = (("1", 1, 1), ("2-3", 2, 3), ("4-10", 4, 10), ("11+", 11, None))
+
+
+def guest_visit_frequency_bands(visits_clean: DataFrame, guests: DataFrame) -> DataFrame:
+    """How spend spreads over loyal and one-time guests: registered guests per
+    band of visit count, with their visits, visit spend and mean visits.
+
+    Visits are counted per guest with a partial aggregate (the shared walk-up
+    account becomes one row before the shuffle), restricted to registered
+    guests, then grouped into the bands of ``VISIT_BANDS``.
+    """
+    per_guest = (
+        visits_clean.where(F.col("guest_id").isNotNull())
+        .groupBy("guest_id")
+        .agg(F.count(F.lit(1)).alias("_visits"), money.cents_sum(F.col("spend_cents_clean")).alias("_spend"))
+        .join(guests.select("guest_id"), "guest_id", "left_semi")
+    )
+    band = None
+    for label, lo, hi in VISIT_BANDS:
+        test = F.col("_visits") >= lo if hi is None else F.col("_visits").between(lo, hi)
+        band = F.when(test, F.lit(label)) if band is None else band.when(test, F.lit(label))
+    order = F.array_position(F.array(*[F.lit(label) for label, _, _ in VISIT_BANDS]), F.col("visit_band"))
+    return (
+        per_guest.groupBy(band.alias("visit_band"))
+        .agg(
+            F.count(F.lit(1)).alias("guest_count"),
+            F.sum("_visits").cast("bigint").alias("visit_count"),
+            F.sum("_spend").alias("_spend"),
+        )
+        .select(
+            "visit_band",
+            "guest_count",
+            "visit_count",
+            money.to_dollars(F.col("_spend")).alias("visit_revenue"),
+            stats.rounded_ratio(F.col("visit_count"), F.col("guest_count")).alias("average_visits_per_guest"),
+        )
+        .orderBy(order)
+    )
