@@ -89,11 +89,16 @@ def visits_without_date(wired: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def calendar_daily_visits(calendar: DataFrame, wired: DataFrame) -> DataFrame:
-    """Distinct visits on every calendar day, 0 on days without visits."""
+    """Distinct visits on every calendar day, 0 on days without visits.
+
+    ``visit_id`` is the visits table's primary key, so counting the ids per day
+    counts distinct visits; a plain count is one partial aggregate, where a
+    distinct count would first shuffle every (day, visit) pair.
+    """
     per_day = (
         wired.where(F.col("date_id").isNotNull())
         .groupBy("date_id")
-        .agg(F.countDistinct("visit_id").alias("daily_visits"))
+        .agg(F.count("visit_id").alias("daily_visits"))
     )
     return (
         calendar.join(per_day, "date_id", "left")

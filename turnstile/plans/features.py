@@ -166,21 +166,20 @@ def purchases_per_visit(purchases_clean: DataFrame) -> DataFrame:
 def promo_code_performance(visits_clean: DataFrame, purchases_clean: DataFrame) -> DataFrame:
     """Visits, parsed purchases and purchase revenue per clean promo code.
 
-    Purchases are reduced per visit before the join, and the distinct visit
-    count is taken as a two-level aggregate (code and visit, then code) rather
-    than a distinct aggregate that would expand every row.
+    Purchases are reduced per visit before the join, so the join adds at most
+    one row to each visit.  ``visit_id`` is the visits table's primary key, so
+    after that join every row is a distinct visit and the distinct-visit count
+    is a plain count in the same partial aggregate as the sums: the visits are
+    shuffled once, already reduced to one row per code and task.
     """
     per_visit = purchases_per_visit(purchases_clean)
     joined = visits_clean.select("visit_id", "promotion_code_clean").join(per_visit, "visit_id", "left")
-    per_code_visit = joined.groupBy("promotion_code_clean", "visit_id").agg(
-        F.sum("parsed_purchases").alias("_p"), F.sum("purchase_cents").alias("_c")
-    )
     return (
-        per_code_visit.groupBy("promotion_code_clean")
+        joined.groupBy("promotion_code_clean")
         .agg(
             F.count("visit_id").alias("promo_visit_count"),
-            F.coalesce(F.sum("_p"), F.lit(0)).cast("bigint").alias("in_park_purchase_count"),
-            money.to_dollars(F.sum("_c")).alias("in_park_revenue"),
+            F.coalesce(F.sum("parsed_purchases"), F.lit(0)).cast("bigint").alias("in_park_purchase_count"),
+            money.to_dollars(F.sum("purchase_cents")).alias("in_park_revenue"),
         )
         .orderBy(F.col("in_park_revenue").desc_nulls_last(), F.col("promo_visit_count").desc())
     )
