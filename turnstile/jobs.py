@@ -248,6 +248,12 @@ def ticket_switching(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def ticket_change_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.ticket_change_paths(
+        _visits_clean(spark, source_dir), read_table(spark, source_dir, "dim_ticket"), read_table(spark, source_dir, "dim_guest")
+    )
+
+
 def guest_visit_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.guest_visit_gaps(read_table(spark, source_dir, "fact_visits"), read_table(spark, source_dir, "dim_guest"))
 

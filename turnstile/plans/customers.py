@@ -274,3 +274,34 @@ def guest_visit_frequency_bands(visits_clean: DataFrame, guests: DataFrame) -> D
         )
         .orderBy(order)
     )
+
+
+def ticket_change_paths(visits_clean: DataFrame, tickets: DataFrame, guests: DataFrame) -> DataFrame:
+    """Which ticket a registered guest buys next: for every ordered pair of
+    ticket type names, how many times a guest's visit with the first was
+    followed by their next visit with the second, and by how many guests.
+
+    Visits count when their guest is registered, their ticket type is known
+    and their date parses; they are ordered by date, then visit id.  The
+    previous visit comes from the skew-safe lag of
+    :mod:`turnstile.operators.ordered`, so the shared walk-up account is
+    spread over its days instead of landing in one task.
+    """
+    names = broadcast_if_small(tickets.select("ticket_type_id", "ticket_type_name"))
+    dated = (
+        visits_clean.select("visit_id", "guest_id", "ticket_type_id", dates.strict_date(F.col("visit_date")).alias("d"))
+        .where(F.col("d").isNotNull())
+        .join(guests.select("guest_id"), "guest_id", "left_semi")
+        .join(names, "ticket_type_id", "inner")
+    )
+    paths = with_previous(dated, ["guest_id"], "d", "visit_id", "ticket_type_name", "from_ticket").where(
+        F.col("from_ticket").isNotNull()
+    )
+    per_guest = paths.groupBy("from_ticket", F.col("ticket_type_name").alias("to_ticket"), "guest_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return (
+        per_guest.groupBy("from_ticket", "to_ticket")
+        .agg(F.sum("_n").cast("bigint").alias("transitions"), F.count(F.lit(1)).alias("guests"))
+        .orderBy(F.desc("transitions"), "from_ticket", "to_ticket")
+    )
