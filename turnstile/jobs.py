@@ -385,6 +385,10 @@ def attraction_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def photo_uptake_by_party_size(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rides.photo_uptake_by_party_size(_events(spark, source_dir), read_table(spark, source_dir, "fact_visits"))
+
+
 def wait_satisfaction_by_attraction(spark: SparkSession, source_dir: str) -> DataFrame:
     return rides.wait_satisfaction_by_attraction(_events(spark, source_dir), _attraction_clean(spark, source_dir))
 

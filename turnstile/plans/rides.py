@@ -195,3 +195,26 @@ def attraction_rating_trend(events: DataFrame, attraction_clean: DataFrame, visi
         .withColumn("rating_change", F.round(F.col("average_rating") - F.col("previous_average_rating"), 2))
         .orderBy("attraction_id", "month")
     )
+
+
+def photo_uptake_by_party_size(events: DataFrame, visits: DataFrame) -> DataFrame:
+    """Do larger parties buy more ride photos: per visit party size, the ride
+    events of those visits, their photo purchases and the photo share.
+
+    Events are reduced to one row per visit id before the join to the visits
+    (whose key is unique); events whose visit is unknown drop out.  A NULL
+    party size is its own group.
+    """
+    rows = ride_events_lookup_free(events)
+    per_visit = rows.groupBy("visit_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("photo_purchase_clean") == "Y").alias("_p")
+    )
+    return (
+        per_visit.join(visits.select("visit_id", "party_size"), "visit_id", "inner")
+        .groupBy("party_size")
+        .agg(F.sum("_n").cast("bigint").alias("rides"), F.sum("_p").cast("bigint").alias("photo_purchases"))
+        .select(
+            "party_size", "rides", "photo_purchases", stats.share(F.col("photo_purchases"), F.col("rides")).alias("photo_share")
+        )
+        .orderBy(F.col("party_size").asc_nulls_first())
+    )
