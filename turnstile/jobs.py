@@ -385,6 +385,15 @@ def attraction_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def guest_ride_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rides.guest_ride_mix(
+        _events(spark, source_dir),
+        _attraction_clean(spark, source_dir),
+        read_table(spark, source_dir, "fact_visits"),
+        read_table(spark, source_dir, "dim_guest"),
+    )
+
+
 def photo_uptake_by_party_size(spark: SparkSession, source_dir: str) -> DataFrame:
     return rides.photo_uptake_by_party_size(_events(spark, source_dir), read_table(spark, source_dir, "fact_visits"))
 

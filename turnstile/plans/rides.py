@@ -218,3 +218,30 @@ def photo_uptake_by_party_size(events: DataFrame, visits: DataFrame) -> DataFram
         )
         .orderBy(F.col("party_size").asc_nulls_first())
     )
+
+
+def guest_ride_mix(events: DataFrame, attraction_clean: DataFrame, visits: DataFrame, guests: DataFrame) -> DataFrame:
+    """What each registered guest rides: per guest and attraction category
+    (the raw attraction row's; NULL for unknown attractions), the number of
+    ride events and their share of the guest's rides.
+
+    Events are reduced per (visit, raw attraction) and then per (visit,
+    category) before the join to the visits, and per (guest, category) with a
+    partial aggregate, so the shared walk-up account is a handful of rows per
+    task; the share's window then holds at most one row per category.
+    """
+    per_visit = (
+        events.groupBy("visit_id", F.col("attraction_id").alias("raw_attraction_id"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .join(attraction_lookup(attraction_clean).select("raw_attraction_id", "category"), "raw_attraction_id", "left")
+        .groupBy("visit_id", "category")
+        .agg(F.sum("_n").alias("_n"))
+    )
+    per_guest = (
+        per_visit.join(visits.select("visit_id", "guest_id"), "visit_id", "inner")
+        .join(guests.select("guest_id"), "guest_id", "left_semi")
+        .groupBy("guest_id", "category")
+        .agg(F.sum("_n").cast("bigint").alias("rides"))
+    )
+    total = F.sum("rides").over(Window.partitionBy("guest_id"))
+    return per_guest.select("guest_id", "category", "rides", stats.share(F.col("rides"), total).alias("ride_share"))
