@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import byte_pair, packing, token_counts, token_files, vector_search
+from turnstile.llm import byte_pair, merkle, packing, personal_data, token_counts, token_files, vector_search
 from turnstile.llm.texts import Finish
 from turnstile.llm.workers import share_package
 from turnstile.session import new_run_folder
@@ -87,3 +87,37 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest rows, by inner product of quantised vectors, for every fiftieth embedding."""
     vectors = _table(spark, source_dir, "embeddings").select("vec_id", vector_search.quantised(F.col("embedding")).alias("vector"))
     return vector_search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors)
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited form of it, whose last third comes from the next document."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = merkle.with_next(merkle.with_fingerprint(docs, "text", "fingerprint"), "doc_id", ["text", "fingerprint"])
+    n_chars = F.length("text")
+    third = F.floor(n_chars / 3).cast("int")
+    edited = F.concat(F.substring(F.col("text"), F.lit(1), n_chars - third), F.substring(F.col("next_text"), F.lit(1), third))
+    docs = merkle.with_fingerprint(docs.withColumn("edited", edited), "edited", "edited_fingerprint")
+    return docs.select(
+        "doc_id",
+        n_chars.cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        merkle.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        merkle.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and locate personal data in every document."""
+    docs = personal_data.with_personal_data(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    base = ("email", "ip", "card", "phone")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    spans = F.col("personal_data")
+    of = lambda *kinds: F.filter(spans, lambda s: s["kind"].isin(*kinds))
+    return docs.select(
+        "doc_id",
+        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(written(of(*base)), 256).alias("base_sha256"),
+        written(spans).alias("spans"),
+    )
