@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import byte_pair, merkle, packing, personal_data, token_counts, token_files, vector_search
+from turnstile.llm import byte_pair, jaccard_join, merkle, packing, personal_data, quality, token_counts, token_files, toxicity, vector_search
+from turnstile.llm.labelled import held_out
 from turnstile.llm.texts import Finish
 from turnstile.llm.workers import share_package
 from turnstile.session import new_run_folder
@@ -121,3 +122,26 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(written(of(*base)), 256).alias("base_sha256"),
         written(spans).alias("spans"),
     )
+
+
+def document_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group documents whose sets of five-word shingles have a Jaccard similarity of 0.75 or more."""
+    return jaccard_join.similar_documents(_table(spark, source_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document for toxicity."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return _scores(toxicity.with_toxicity(docs, _table(spark, source_dir, "labels")), "toxicity", 0.5)
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document for quality."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return _scores(quality.with_quality(docs, _table(spark, source_dir, "labels")), "quality_score", 0.3)
+
+
+def _scores(docs: DataFrame, score: str, threshold: float) -> DataFrame:
+    return docs.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col(score).alias("score"), (F.col(score) >= threshold).cast("int").alias("predicted")
+    )
