@@ -181,7 +181,7 @@ def _components_of_sets(sets: DataFrame) -> DataFrame:
     rest = at.join(other, "gram").where((F.col("component") < F.col("other_component")) & _least_overlap(F.col("size"), F.col("other_size")))
     more = _linked(rest.select(F.col("set").alias("a"), F.col("other_set").alias("b")).distinct(), sets)
     stars = found.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a <> b")
-    return components(stars.unionByName(more))
+    return components(stars.unionByName(more).checkpoint())
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:

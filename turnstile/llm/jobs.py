@@ -23,6 +23,9 @@ from turnstile.llm.texts import Finish
 from turnstile.llm.workers import share_package
 from turnstile.session import new_run_folder
 
+#: Scores from which a document counts as toxic, and as good.
+TOXIC, GOOD = 0.5, 0.3
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     share_package(spark)
@@ -60,13 +63,18 @@ def byte_pair_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2,048 tokens."""
+    return packed(_table(spark, source_dir, "documents"))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document goes, with a checksum of its ids."""
 
     def checksums(batch: pa.RecordBatch) -> pa.RecordBatch:
         crc = pa.array([zlib.crc32(x) for x in _packed_lists(batch["ids"])], pa.int64())
         return pa.record_batch({name: batch[name] for name in ("doc_id", "start", "length")} | {"ids_crc32": crc, "doc_tokens": batch["doc_tokens"]})
 
     finish = Finish(checksums, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
-    return packing.pack(packing.cut_documents(_table(spark, source_dir, "documents"), _tokenizer("word_bpe_49k.json"), finish=finish))
+    return packing.pack(packing.cut_documents(docs, _tokenizer("word_bpe_49k.json"), finish=finish))
 
 
 def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,13 +140,13 @@ def document_components(spark: SparkSession, source_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document for toxicity."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
-    return _scores(toxicity.with_toxicity(docs, _table(spark, source_dir, "labels")), "toxicity", 0.5)
+    return _scores(toxicity.with_toxicity(docs, _table(spark, source_dir, "labels")), "toxicity", TOXIC)
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document for quality."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
-    return _scores(quality.with_quality(docs, _table(spark, source_dir, "labels")), "quality_score", 0.3)
+    return _scores(quality.with_quality(docs, _table(spark, source_dir, "labels")), "quality_score", GOOD)
 
 
 def _scores(docs: DataFrame, score: str, threshold: float) -> DataFrame:
