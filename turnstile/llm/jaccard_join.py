@@ -22,12 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.llm.components import components
-from turnstile.llm.texts import Words, mix, slices
+from turnstile.llm.texts import WORD_BYTES, Words, mix, slices
 from turnstile.session import ensure_checkpoint_dir, new_run_folder
 
 SHINGLE = 5
 #: Text per fragment, which bounds what one group of rows holds.
-FRAGMENT_BYTES = 16 << 20
+FRAGMENT_BYTES = 8 << 20
 #: Texts of one slice from which a shingle counts as common everywhere; its rows are spread and not gathered.
 COMMON = 64
 _COMMON_RANK = 2**31 - 1
@@ -72,8 +72,10 @@ def _fragments(docs: DataFrame, bits: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            grams, at = shingles(batch["text"])
-            sizes = np.diff(at)
+            parts = [shingles(part["text"]) for part in slices(iter([batch]), limit=WORD_BYTES)]
+            grams = np.concatenate([grams for grams, _ in parts])
+            sizes = np.concatenate([np.diff(at) for _, at in parts])
+            at = np.cumsum([0, *sizes])
             running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64)])
             sets = mix((running[at[1:]] - running[at[:-1]]) ^ sizes.astype(np.uint64)).view(np.int64)
             # Rows that need no company go to groups of their own, spread by their first set.

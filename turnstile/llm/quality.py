@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.llm.labelled import PER_CLASS, Adam, sigmoid, training_rows
-from turnstile.llm.texts import Words, mix, slices
+from turnstile.llm.texts import WORD_BYTES, Words, mix, slices
 
 #: Hashed words, classes of each statistic, and the length of an input's vector.
 WORDS, CLASSES, FACTORS = 1 << 15, 16, 6
@@ -119,7 +119,7 @@ def with_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            scores = [model.score(part["text"]) for part in slices(iter([whole.select(["text"])]))]
+            scores = [model.score(part["text"]) for part in slices(iter([whole.select(["text"])]), limit=WORD_BYTES)]
             yield whole.append_column("quality_score", pa.array(np.concatenate(scores) if scores else []))
 
     return docs.mapInArrow(score, docs.withColumn("quality_score", F.lit(0.0)).schema)
