@@ -7,9 +7,9 @@ shingles with others go on.  Candidate pairs come from the rarest shingles of
 each text; their overlaps are counted fragment by fragment and summed per pair.
 
 Texts with equal sets are one class from the start.  In a large group of near
-copies most pairs need no check: texts are first compared with the smallest class
-among those that share a rare shingle, and then only across groups that are not
-connected yet, until no such pair is left.  So every component is exact.
+copies most pairs need no check: texts are first compared with a few of those that
+share a rare shingle, turn by turn, and at last with all from which they are not
+connected yet.  So every component is exact.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ COMMON = 64
 _COMMON_RANK = 2**31 - 1
 #: Fragments in which the overlaps of candidate pairs are counted.
 PARTS = 4
+#: Members that stand for a whole group in the first turn.
+HUBS = 8
 
 _ROW = "fragment long, doc_ids array<long>, sets array<long>, sizes array<int>, grams binary, owners binary"
 
@@ -150,40 +152,69 @@ def _shared(bits: int):
     return count
 
 
-def _least_overlap(a: Column, b: Column) -> Column:
-    """Whether sets of sizes ``a`` and ``b`` can have a similarity of 0.75 at all."""
-    return 4 * F.least(a, b) >= 3 * F.greatest(a, b)
+def _may_link(a: str, b: str) -> Column:
+    """Whether two sets can have a similarity of 0.75, as far as a shared shingle tells.
+
+    ``a`` and ``b`` hold ``size`` and ``place``, where the shingle stands in the
+    set's global order.  If it is the first that both have, no more than the
+    shingles from there on are shared; every pair has a first one.
+    """
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    most = F.least(size_a - F.col(f"{a}.place"), size_b - F.col(f"{b}.place"))
+    return 7 * most >= 3 * (size_a + size_b)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose similarity is 0.75 or more; overlaps are counted per fragment and summed."""
-    part = F.explode(F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda p: F.struct(p.alias("part"), F.filter("grams", lambda g: F.pmod(F.shiftright(g, 20), F.lit(PARTS)) == p).alias("grams"))))
-    cut = sets.select("set", "size", part.alias("x")).select("set", "size", "x.part", "x.grams")
-    left, right = (cut.select(F.col("set").alias(side), "part", F.col("size").alias(f"size_{side}"), F.col("grams").alias(f"grams_{side}")) for side in "ab")
-    partial = pairs.join(left, "a").join(right, ["b", "part"]).select("a", "b", "size_a", "size_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"))
-    total = partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
-    return total.where(100 * F.col("shared") >= 75 * (F.col("size_a") + F.col("size_b") - F.col("shared"))).select("a", "b")
+    part = lambda p: F.filter("grams", lambda g: F.pmod(F.shiftright(g, 20), F.lit(PARTS)) == p)
+    cut = sets.select("set", "size", F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), part).alias("parts"))
+    left, right = (cut.select(F.col("set").alias(side), F.col("size").alias(f"size_{side}"), F.col("parts").alias(f"parts_{side}")) for side in "ab")
+    partial = F.zip_with("parts_a", "parts_b", lambda x, y: F.size(F.array_intersect(x, y)))
+    shared = F.aggregate(partial, F.lit(0), lambda total, n: total + n)
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "size_a", "size_b", shared.alias("shared"))
+    return both.where(100 * F.col("shared") >= 75 * (F.col("size_a") + F.col("size_b") - F.col("shared"))).select("a", "b")
 
 
 def _components_of_sets(sets: DataFrame) -> DataFrame:
     """Connected components of ``sets`` (set, size, grams: those that others share, rarest first)."""
-    fewest = F.ceil(F.col("size") * 3 / 4)
     # Shingles that no other text has come first in the global order.
-    prefix = F.slice("grams", F.lit(1), (F.size("grams") - fewest + 1).cast("int"))
-    rare = sets.select("set", "size", F.explode(prefix).alias("gram"))
-    hubs = rare.groupBy("gram").agg(F.min(F.struct("set", "size")).alias("hub"))
-    stars = rare.join(hubs, "gram").where((F.col("set") != F.col("hub.set")) & _least_overlap(F.col("size"), F.col("hub.size")))
-    links = _linked(stars.select(F.col("hub.set").alias("a"), F.col("set").alias("b")).distinct(), sets).checkpoint()
-    found = components(links)
-
-    at = rare.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-    open_grams = at.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("gram")
-    at = at.join(open_grams, "gram").select("gram", "set", "size", "component")
-    other = at.select("gram", *[F.col(c).alias(f"other_{c}") for c in ("set", "size", "component")])
-    rest = at.join(other, "gram").where((F.col("component") < F.col("other_component")) & _least_overlap(F.col("size"), F.col("other_size")))
-    more = _linked(rest.select(F.col("set").alias("a"), F.col("other_set").alias("b")).distinct(), sets)
-    stars = found.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a <> b")
-    return components(stars.unionByName(more).checkpoint())
+    alone = F.col("size") - F.size("grams")
+    prefix = F.slice("grams", F.lit(1), (F.col("size") - F.ceil(F.col("size") * 3 / 4) + 1 - alone).cast("int"))
+    rare = sets.select("set", "size", alone.alias("alone"), F.posexplode(prefix).alias("place", "gram"))
+    rare = rare.select("gram", F.struct("set", "size", (F.col("place") + F.col("alone")).alias("place")).alias("x"))
+    found = None
+    # One member stands for all that share a shingle.  In the first turn there are
+    # few of them, which joins groups of close copies; in the second every shingle
+    # has its own, which joins looser groups.  The rest meet pair by pair.
+    for hub_seed in (F.pmod("gram", F.lit(HUBS)), F.col("gram")):
+        at = _open(rare, found)
+        hubs = at.groupBy("gram").agg(F.min_by(F.struct("x", "component"), F.xxhash64("x.set", hub_seed)).alias("hub"))
+        stars = at.join(hubs, "gram").select("x", "component", F.col("hub.x").alias("y"), F.col("hub.component").alias("other"))
+        alike = 4 * F.least("x.size", "y.size") >= 3 * F.greatest("x.size", "y.size")
+        found = _joined(found, stars.where((F.col("component") != F.col("other")) & alike), sets)
+    at = _open(rare, found)
+    other = at.select("gram", F.col("x").alias("y"), F.col("component").alias("other"))
+    return _joined(found, at.join(other, "gram").where((F.col("component") < F.col("other")) & _may_link("x", "y")), sets)
+
+
+def _open(rare: DataFrame, found: DataFrame | None) -> DataFrame:
+    """Rows of ``rare`` with their component, for shingles that more than one component has."""
+    if found:
+        at = rare.join(found.withColumnRenamed("node", "known"), F.col("x.set") == F.col("known"), "left")
+        at = at.select("gram", "x", F.coalesce("component", "x.set").alias("component"))
+    else:
+        at = rare.withColumn("component", F.col("x.set"))
+    several = at.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return at.join(several.select("gram"), "gram")
+
+
+def _joined(found: DataFrame | None, candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """Components after those of the candidate pairs (x, y) that are similar enough are linked."""
+    pairs = candidates.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
+    links = _linked(pairs, sets)
+    if found:
+        links = links.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a <> b"))
+    return components(links.checkpoint())
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
