@@ -1,6 +1,6 @@
 -- attraction_rating_trend: what the query of this name returns, stated in DuckDB SQL over the raw tables.
 WITH an AS (
-    SELECT *, trim(replace(replace(replace(replace(replace(upper(attraction_name), '!', ''), '?', ''), '.', ''), ',', ''), '-', ' ')) AS attraction_name_clean FROM dim_attraction
+    SELECT *, trim(translate(upper(attraction_name), '-!?.,', ' ')) AS attraction_name_clean FROM dim_attraction
 ), ac AS (
     SELECT an.*, min(attraction_id) OVER (PARTITION BY attraction_name_clean) AS canonical_attraction_id FROM an
 ), vm AS (

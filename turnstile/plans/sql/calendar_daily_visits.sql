@@ -3,8 +3,8 @@ WITH vc AS (
     SELECT visit_id, guest_id, ticket_type_id, visit_date,
            CAST(strftime(CASE WHEN regexp_full_match(substr(visit_date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(substr(visit_date, 1, 10), '%Y-%m-%d') AS DATE) END, '%Y%m%d') AS INTEGER) AS date_id,
            party_size, entry_time, exit_time, total_spend_cents, promotion_code, ingested_at,
-           CASE WHEN regexp_full_match(replace(replace(replace(replace(upper(coalesce(total_spend_cents, '')), 'USD', ''), '$', ''), ',', ''), ' ', ''), '[0-9]+') THEN TRY_CAST(replace(replace(replace(replace(upper(coalesce(total_spend_cents, '')), 'USD', ''), '$', ''), ',', ''), ' ', '') AS BIGINT) END AS spend_cents_clean,
-           CASE WHEN replace(replace(replace(replace(upper(coalesce(promotion_code, '')), '-', ''), '_', ''), '.', ''), ' ', '') = '' THEN 'NONE' ELSE replace(replace(replace(replace(upper(coalesce(promotion_code, '')), '-', ''), '_', ''), '.', ''), ' ', '') END AS promotion_code_clean,
+           CASE WHEN regexp_full_match(upper(total_spend_cents), '(USD|[0-9$, ])*') THEN TRY_CAST(array_to_string(regexp_extract_all(total_spend_cents, '[0-9]+'), '') AS BIGINT) END AS spend_cents_clean,
+           coalesce(nullif(array_to_string(regexp_extract_all(upper(promotion_code), '[^-_. ]+'), ''), ''), 'NONE') AS promotion_code_clean,
            CASE WHEN regexp_full_match(substr(visit_date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(substr(visit_date, 1, 10), '%Y-%m-%d') AS DATE) END AS d
     FROM fact_visits
 ), cal AS (

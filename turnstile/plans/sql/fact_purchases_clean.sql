@@ -1,7 +1,7 @@
 -- fact_purchases_clean: what the query of this name returns, stated in DuckDB SQL over the raw tables.
 WITH pc AS (
     SELECT purchase_id, visit_id, category, item_name, amount_cents, payment_method,
-           CASE WHEN regexp_full_match(replace(replace(replace(replace(upper(coalesce(amount_cents, '')), 'USD', ''), '$', ''), ',', ''), ' ', ''), '[0-9]+') THEN TRY_CAST(replace(replace(replace(replace(upper(coalesce(amount_cents, '')), 'USD', ''), '$', ''), ',', ''), ' ', '') AS BIGINT) END AS amount_cents_clean,
+           CASE WHEN regexp_full_match(upper(amount_cents), '(USD|[0-9$, ])*') THEN TRY_CAST(array_to_string(regexp_extract_all(amount_cents, '[0-9]+'), '') AS BIGINT) END AS amount_cents_clean,
            trim(upper(payment_method)) AS payment_method_clean
     FROM fact_purchases
 )

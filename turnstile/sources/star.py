@@ -112,35 +112,15 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-# Tables whose file schema has been checked in this process, by (application, path).
-_CHECKED: dict[tuple[str, str], bool] = {}
-
-
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read one raw table with its declared schema.
 
-    The first read of a path in a Spark application opens the files' own
-    schema and checks every declared column is there (``spark.read.parquet``
-    lists the path eagerly, so a missing table raises here, before any job is
-    planned on it).  When the stored types already equal the declared ones,
-    later reads pass the declared schema to the reader and skip schema
-    inference; the path is still listed on every read.
+    Every read opens the files' own schema, so a missing table or column raises
+    here, before any job is planned on it, also when an earlier read found it.
     """
     if table not in SCHEMAS:
         raise KeyError(f"unknown raw table {table!r}")
-    path = table_path(source_dir, table)
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _CHECKED:
-        stored = spark.read.parquet(path)
-        conformed = conform(stored, table)
-        types = {f.name: f.dataType for f in stored.schema.fields}
-        _CHECKED[key] = all(types[f.name] == f.dataType for f in SCHEMAS[table].fields)
-        return conformed
-    if _CHECKED[key]:
-        # Partition folders (such as the warehouse's visit month) add columns
-        # even under a given schema; keep only the declared ones.
-        return spark.read.schema(SCHEMAS[table]).parquet(path).select(*SCHEMAS[table].fieldNames())
-    return conform(spark.read.parquet(path), table)
+    return conform(spark.read.parquet(table_path(source_dir, table)), table)
 
 
 @dataclass(frozen=True)
