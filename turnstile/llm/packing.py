@@ -24,7 +24,7 @@ from turnstile.llm.texts import Finish, slices
 from turnstile.session import ensure_checkpoint_dir
 
 #: Pieces of one length that are ranked in one group.
-RANKED_TOGETHER = 20_000
+RANKED_TOGETHER = 500
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids array<int>"
 
@@ -111,8 +111,9 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     ensure_checkpoint_dir(spark)
     pieces = pieces.checkpoint()
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    groups = 1 + max(histogram.values(), default=0) // RANKED_TOGETHER
-    rows = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+    # Frequent lengths are ranked in more groups, so none gathers in one task.
+    groups = spark.createDataFrame([(n, 1 + count // RANKED_TOGETHER) for n, count in histogram.items()], "length long, groups long")
+    rows = pieces.join(F.broadcast(groups), "length").withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), "groups")).drop("groups")
 
     sizes = rows.groupBy("length", "group").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
@@ -121,7 +122,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     ranked = rows.withColumn("rank", F.row_number().over(inside) - 1).join(sizes, ["length", "group"])
     ranked = ranked.withColumn("rank", F.col("rank") + F.col("before")).drop("group", "before")
 
-    # The capacity bounds this table, so it is small for any corpus.
+    # The capacity bounds this table and the one above, so they are small for any corpus.
     placements = F.broadcast(
         spark.createDataFrame(place_lengths(histogram, capacity), "placed_length long, first long, last long, each long, sequence long, place long")
     )
