@@ -74,3 +74,13 @@ def test_refresh_status_reports_rows_and_arrival(spark, odd_dir):
     assert status[refresh.VISITS]["max_ingested_at"] == visits.agg(F.max("ingested_at")).first()[0]
     assert status[refresh.RIDES]["max_ingested_at"] == events.agg(F.max("ingested_at")).first()[0]
     assert status[refresh.PURCHASES]["max_ingested_at"] is None
+
+
+def test_second_call_on_a_folder_merges_only_new_rows(spark, sf_small, tmp_path):
+    out = f"{tmp_path}/current"
+    first = jobs.incremental_refresh(spark, sf_small, steps=2, output_dir=out).collect()
+    runs = refresh.commit_log(spark, out).select("run").distinct().count()
+    assert jobs.incremental_refresh(spark, sf_small, output_dir=out).collect() == first
+    log = refresh.commit_log(spark, out)
+    assert log.where(F.col("run") == runs).agg(F.sum("rows_added")).first()[0] == 0
+    assert log.select("run").distinct().count() == runs + 1

@@ -3,8 +3,9 @@
 ``source_dir`` is a folder holding the six raw tables as ``<table>.parquet``.
 Every function reads what it needs and returns a lazy DataFrame; nothing is
 collected.  Jobs that write (the warehouse build, streaming and incremental
-refresh) write under the session's shared checkpoint folder, in a new folder
-per run, and return a DataFrame over what they wrote.
+refresh) return a DataFrame over what they wrote.  The warehouse build and the
+refresh take an output folder; without one, and for the streams, each run gets a
+new folder under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -63,8 +64,15 @@ def register_views(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog.register_views(spark, read_star(spark, source_dir))
 
 
-def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _build_warehouse(spark, source_dir, new_run_folder(spark, "warehouse"))
+def build_warehouse(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    start: dt.date | str | None = None,
+    end: dt.date | str | None = None,
+) -> DataFrame:
+    """Write the cleaned warehouse to ``output_dir``, by default a new folder under the shared one."""
+    return _build_warehouse(spark, source_dir, output_dir or new_run_folder(spark, "warehouse"), start, end)
 
 
 def validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,8 +82,8 @@ def validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # Calendar
 
 
-def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return calendar.dim_date(read_table(spark, source_dir, "fact_visits"))
+def dim_date(spark: SparkSession, source_dir: str, start: dt.date | str | None = None, end: dt.date | str | None = None) -> DataFrame:
+    return calendar.dim_date(read_table(spark, source_dir, "fact_visits"), start, end)
 
 
 def insert_missing_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -229,8 +237,8 @@ def daily_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.daily_performance(_visits_clean(spark, source_dir))
 
 
-def guest_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.guest_rfm(_visits_clean(spark, source_dir), _guests_clean(spark, source_dir))
+def guest_rfm(spark: SparkSession, source_dir: str, as_of: dt.date | str = customers.DEFAULT_AS_OF) -> DataFrame:
+    return customers.guest_rfm(_visits_clean(spark, source_dir), _guests_clean(spark, source_dir), as_of)
 
 
 def clv_rank_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -291,17 +299,16 @@ def weekday_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.weekday_revenue(_visits_clean(spark, source_dir))
 
 
-def spend_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+def spend_ledger(spark: SparkSession, source_dir: str, high_cents: int = reports.HIGH_PURCHASE_CENTS) -> DataFrame:
     return reports.spend_ledger(
-        _visits_clean(spark, source_dir), _purchases_clean(spark, source_dir), _guests_clean(spark, source_dir)
+        _visits_clean(spark, source_dir), _purchases_clean(spark, source_dir), _guests_clean(spark, source_dir), high_cents
     )
 
 
-def guest_purchase_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    ledger = reports.spend_ledger_cents(
-        _visits_clean(spark, source_dir), _purchases_clean(spark, source_dir), _guests_clean(spark, source_dir)
+def guest_purchase_profile(spark: SparkSession, source_dir: str, high_cents: int = reports.HIGH_PURCHASE_CENTS) -> DataFrame:
+    return reports.guest_purchase_profile(
+        _visits_clean(spark, source_dir), _purchases_clean(spark, source_dir), _guests_clean(spark, source_dir), high_cents
     )
-    return reports.guest_purchase_profile(ledger)
 
 
 def attraction_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -449,19 +456,19 @@ def stream_attraction_hourly_rides(spark: SparkSession, source_dir: str) -> Data
 # Incremental refresh
 
 
-def incremental_refresh(spark: SparkSession, source_dir: str, steps: int = 3) -> DataFrame:
-    """Backfill the cleaned fact tables in ``steps`` arrival windows, then a final catch-up run.
+def incremental_refresh(spark: SparkSession, source_dir: str, steps: int = 3, output_dir: str | None = None) -> DataFrame:
+    """Bring the cleaned fact tables in ``output_dir`` up to date, by default in a new folder under the shared one.
 
-    The window ends are spread evenly between the earliest and latest arrival
-    time of the visits, found by one aggregate.
+    A new folder is filled in ``steps`` arrival windows, whose ends are spread
+    evenly between the earliest and latest arrival time of the visits.  In a
+    folder that earlier calls have filled, one run merges what is new.
     """
-    target = new_run_folder(spark, "refresh")
-    span = read_table(spark, source_dir, "fact_visits").agg(
-        F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")
-    ).first()
-    if span["lo"] is not None and steps > 1:
-        width = (span["hi"] - span["lo"]) / steps
-        for i in range(1, steps):
-            refresh.refresh_once(spark, source_dir, target, until=span["lo"] + width * i)
+    target = output_dir or new_run_folder(spark, "refresh")
+    if steps > 1 and refresh.commit_log(spark, target) is None:
+        arrival = F.unix_micros("ingested_at")
+        first, last = read_table(spark, source_dir, "fact_visits").agg(F.min(arrival), F.max(arrival)).first()
+        ends = [] if first is None else [first + (last - first) * i // steps for i in range(1, steps)]
+        for end in ends:
+            refresh.refresh_once(spark, source_dir, target, until=F.timestamp_micros(F.lit(end)))
     refresh.refresh_once(spark, source_dir, target)
     return refresh.refresh_status(spark, target)

@@ -2,32 +2,31 @@
 
 ``rank() OVER (ORDER BY x)`` with no partition key sends every row to one
 task, and ``PARTITION BY state`` sends a state that holds a third of all rows
-to one task.  Here a row's rank is computed as one plus the number of rows in
-its group that sort strictly before it, in four distributed steps:
+to one task.  Here a row's rank is one plus the number of rows in its group
+that sort strictly before it:
 
 1. Count rows per (group, value): a partial aggregate, so each distinct value
    crosses the shuffle once however many rows share it.
-2. Range-partition those counts on (group, value) into ``ranges`` slices of
-   similar size; a large group is split across several slices.  The slicing is
-   checkpointed to the shared checkpoint folder so every later step sees the
-   same slices even if a task is re-run on another executor.
-3. Within each slice, a running sum gives the count of earlier values in the
-   same slice; the per-slice totals (at most ``ranges + groups`` rows) give,
-   by a running sum over slices, the count in earlier slices.
+2. Cut the values, which are whole numbers, into slices of ``SLICE_VALUES``
+   neighbouring ones.  A slice therefore holds a bounded number of rows, and a
+   running sum inside it counts the earlier values of the same slice.
+3. A running sum over the slices' totals counts the rows of earlier slices.
 4. Their sum plus one is the rank; values are joined back to the rows.
 
-Ties share the lowest rank and leave gaps, as SQL ``RANK`` does.
+Ties share the lowest rank and leave gaps, as SQL ``RANK`` does.  Everything is
+one lazy plan: nothing runs or is written before the result is used.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.operators.lookup import DEFAULT_BROADCAST_ROWS
-from turnstile.session import ensure_checkpoint_dir
+#: Neighbouring whole numbers that are ranked in one group.
+SLICE_VALUES = 1 << 14
 
 
 def _sort_key(col: str, descending: bool, nulls_last: bool) -> Column:
@@ -37,12 +36,11 @@ def _sort_key(col: str, descending: bool, nulls_last: bool) -> Column:
     return c.asc_nulls_last() if nulls_last else c.asc_nulls_first()
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys``, where NULL equals NULL; the keys appear once."""
+    right = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    on = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
+    return left.join(right, on, "inner").drop(*[f"_r_{k}" for k in keys])
 
 
 def value_ranks(
@@ -51,62 +49,36 @@ def value_ranks(
     order_col: str,
     descending: bool = False,
     nulls_last: bool | None = None,
-    ranges: int | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> tuple[DataFrame, bool]:
-    """Distinct ``(partition_cols, order_col)`` pairs with ``rank`` and ``group_size``.
-
-    ``rank`` is the SQL rank of the value within its group and ``group_size``
-    the number of rows in the group.  NULL ordering follows Spark's defaults
-    (first ascending, last descending) unless ``nulls_last`` is given.  Also
-    returns whether the table has at most ``broadcast_rows`` rows, counted on
-    the checkpointed distinct values, so callers may broadcast it.
+) -> DataFrame:
+    """Distinct ``(partition_cols, order_col)`` pairs with ``rank`` and ``group_size``, both bigint.
+
+    ``order_col`` holds whole numbers.  ``rank`` is the SQL rank of the value
+    within its group and ``group_size`` the number of rows in the group.  NULL
+    ordering follows Spark's defaults (first ascending, last descending)
+    unless ``nulls_last`` is given.
     """
     if nulls_last is None:
         nulls_last = descending
     part = list(partition_cols)
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ensure_checkpoint_dir(spark)
-
     counts = df.groupBy(*part, order_col).agg(F.count(F.lit(1)).alias("_n"))
-    order_keys = [F.col(c).asc_nulls_first() for c in part] + [_sort_key(order_col, descending, nulls_last)]
-    sliced = (
-        counts.repartitionByRange(max(ranges, 1), *order_keys)
-        .withColumn("_slice", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    small = sliced.limit(broadcast_rows + 1).count() <= broadcast_rows
+    counts = counts.withColumn("_slice", F.floor(F.col(order_col) / SLICE_VALUES))
 
-    in_slice = Window.partitionBy("_slice", *part).orderBy(_sort_key(order_col, descending, nulls_last))
-    local = sliced.withColumn(
-        "_before_in_slice",
-        F.coalesce(F.sum("_n").over(in_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
+    def before(n: str, window: Window) -> Column:
+        return F.coalesce(F.sum(n).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    totals = sliced.groupBy("_slice", *part).agg(F.sum("_n").alias("_slice_n"))
-    across = Window.partitionBy(*part).orderBy("_slice")
-    offsets = totals.select(
-        "_slice",
+    in_slice = Window.partitionBy(*part, "_slice").orderBy(_sort_key(order_col, descending, nulls_last))
+    across = Window.partitionBy(*part).orderBy(_sort_key("_slice", descending, nulls_last))
+    totals = counts.groupBy(*part, "_slice").agg(F.sum("_n").alias("_slice_n"))
+    totals = totals.select(
         *part,
-        F.coalesce(F.sum("_slice_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
-            "_before_slices"
-        ),
-        F.sum("_slice_n").over(Window.partitionBy(*part)).alias("group_size"),
+        "_slice",
+        before("_slice_n", across).alias("_before_slice"),
+        F.sum("_slice_n").over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("group_size"),
     )
-    if small:
-        offsets = F.broadcast(offsets)
-    on = _null_safe_on(local, offsets, part) if part else None
-    on = (local["_slice"] == offsets["_slice"]) & on if on is not None else local["_slice"] == offsets["_slice"]
-    joined = local.join(offsets, on, "inner")
-    ranks = joined.select(
-        *[local[c] for c in part],
-        local[order_col],
-        (local["_before_in_slice"] + offsets["_before_slices"] + 1).cast("int").alias("rank"),
-        offsets["group_size"].cast("bigint").alias("group_size"),
+    local = counts.withColumn("_before_value", before("_n", in_slice))
+    return _join_null_safe(local, totals, [*part, "_slice"]).select(
+        *part, order_col, (F.col("_before_slice") + F.col("_before_value") + 1).alias("rank"), "group_size"
     )
-    return ranks, small
 
 
 def with_rank(
@@ -115,19 +87,10 @@ def with_rank(
     order_col: str,
     descending: bool = False,
     nulls_last: bool | None = None,
-    ranges: int | None = None,
 ) -> DataFrame:
     """``df`` plus ``rank`` and ``group_size`` columns (see :func:`value_ranks`)."""
-    ranks, small = value_ranks(df, partition_cols, order_col, descending, nulls_last, ranges)
-    keys = [*partition_cols, order_col]
-    ranks = ranks.select(*[F.col(c).alias(f"_r_{c}") for c in keys], "rank", "group_size")
-    if small:
-        ranks = F.broadcast(ranks)
-    cond = None
-    for c in keys:
-        term = df[c].eqNullSafe(ranks[f"_r_{c}"])
-        cond = term if cond is None else cond & term
-    return df.join(ranks, cond, "inner").drop(*[f"_r_{c}" for c in keys])
+    ranks = value_ranks(df, partition_cols, order_col, descending, nulls_last)
+    return _join_null_safe(df, ranks, [*partition_cols, order_col])
 
 
 def percent_rank_of(rank: Column, group_size: Column) -> Column:

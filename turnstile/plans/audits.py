@@ -56,10 +56,6 @@ def orphan_key_audit(star: Star) -> DataFrame:
     return out
 
 
-def _blank_or_unknown(raw: Column, parsed_cents: Column) -> Column:
-    return raw.isNull() | (F.trim(raw) == "") | parsed_cents.isNull()
-
-
 def null_fill_audit(star: Star) -> DataFrame:
     """Rows affected by six default-filling rules, always six rows.
 
@@ -68,7 +64,7 @@ def null_fill_audit(star: Star) -> DataFrame:
     guests = rule_counts(star.guests, {OPT_IN_RULE: text.is_blank(F.col("marketing_opt_in"))})
     purchases = rule_counts(
         star.purchases,
-        {AMOUNT_RULE: _blank_or_unknown(F.col("amount_cents"), money.parse_cents(F.col("amount_cents")))},
+        {AMOUNT_RULE: money.parse_cents(F.col("amount_cents")).isNull()},
     )
     rides = rule_counts(
         star.ride_events,
@@ -77,7 +73,7 @@ def null_fill_audit(star: Star) -> DataFrame:
     visits = rule_counts(
         star.visits,
         {
-            SPEND_RULE: _blank_or_unknown(F.col("total_spend_cents"), money.parse_cents(F.col("total_spend_cents"))),
+            SPEND_RULE: money.parse_cents(F.col("total_spend_cents")).isNull(),
             PROMO_RULE: text.promotion_code_clean(F.col("promotion_code")) == "NONE",
         },
     )
@@ -93,71 +89,78 @@ def duplicate_ride_events(events: DataFrame) -> DataFrame:
     )
 
 
-def orphan_rows(fact: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Fact rows whose key is NULL or matches no parent key.
+def with_orphan_flag(fact: DataFrame, fk: str, parent: DataFrame, pk: str, flag: str) -> DataFrame:
+    """Add ``flag``: whether a fact row's key is NULL or matches no parent key.
 
     The orphaned key values are found first from one row per distinct key and
     checkpointed to the shared checkpoint folder, so they are computed once
     and their size is read from the stored rows.  When that set is small it is
-    broadcast and the fact table is filtered in place, so the fact rows are
-    never shuffled by a possibly skewed key; otherwise adaptive execution
-    splits skewed partitions of the semi join.
+    broadcast and the fact rows are marked in place, without a shuffle by a
+    possibly skewed key; otherwise adaptive execution splits skewed partitions
+    of the join.
     """
     ensure_checkpoint_dir(fact.sparkSession)
     keys = fact.select(F.col(fk).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     missing = keys.join(parent.select(F.col(pk).alias("_k")), "_k", "left_anti").checkpoint(eager=True)
-    missing = broadcast_if_small(missing)
-    matched = fact.join(missing, fact[fk] == missing["_k"], "left_semi")
-    return matched.unionByName(fact.where(F.col(fk).isNull()))
+    marked = fact.join(broadcast_if_small(missing), F.col(fk) == F.col("_k"), "left")
+    return marked.withColumn(flag, F.col(fk).isNull() | F.col("_k").isNotNull()).drop("_k")
 
 
 def orphan_visits(visits: DataFrame, guests: DataFrame) -> DataFrame:
     """Visits whose guest is NULL or unknown, with the raw guest id."""
-    return orphan_rows(visits, "guest_id", guests, "guest_id").select("visit_id", "guest_id")
+    return with_orphan_flag(visits, "guest_id", guests, "guest_id", "_orphan").where("_orphan").select("visit_id", "guest_id")
 
 
 def audit_row_details(star: Star) -> DataFrame:
     """Every fact row counted by the orphan or fill audits, once per label.
 
     Counting rows per label reproduces the fact-table counts of both audits.
+    Each fact table is passed once: a row gets the labels that hold for it.
     """
     attraction_clean = cleaning.dim_attraction_clean(star.attractions)
-    canonical = cleaning.dim_attraction_canonical(attraction_clean)
-    events_clean = cleaning.fact_ride_events_clean(star.ride_events, attraction_clean)
-
-    def tag(df: DataFrame, table: str, id_col: str, label: str) -> DataFrame:
-        return df.select(F.lit(table).alias("source_table"), F.col(id_col).alias("row_id"), F.lit(label).alias("label"))
-
-    visits_clean = cleaning.fact_visits_clean(star.visits)
-    purchases_clean = cleaning.fact_purchases_clean(star.purchases)
-    parts = [
-        tag(orphan_rows(star.visits, "guest_id", star.guests, "guest_id"), "fact_visits", "visit_id", GUEST_FK),
-        tag(orphan_rows(star.visits, "ticket_type_id", star.tickets, "ticket_type_id"), "fact_visits", "visit_id", TICKET_FK),
-        tag(orphan_rows(star.ride_events, "visit_id", star.visits, "visit_id"), "fact_ride_events", "ride_event_id", RIDE_VISIT_FK),
-        tag(
-            orphan_rows(events_clean, "attraction_id", broadcast_if_small(canonical), "attraction_id"),
-            "fact_ride_events",
-            "ride_event_id",
-            RIDE_ATTRACTION_FK,
-        ),
-        tag(orphan_rows(star.purchases, "visit_id", star.visits, "visit_id"), "fact_purchases", "purchase_id", PURCHASE_VISIT_FK),
-        tag(
-            purchases_clean.where(_blank_or_unknown(F.col("amount_cents"), F.col("amount_cents_clean"))),
-            "fact_purchases",
-            "purchase_id",
-            AMOUNT_RULE,
-        ),
-        tag(star.ride_events.where(F.col("wait_minutes").isNull()), "fact_ride_events", "ride_event_id", WAIT_RULE),
-        tag(star.ride_events.where(text.is_blank(F.col("photo_purchase"))), "fact_ride_events", "ride_event_id", PHOTO_RULE),
-        tag(
-            visits_clean.where(_blank_or_unknown(F.col("total_spend_cents"), F.col("spend_cents_clean"))),
+    canonical = cleaning.dim_attraction_canonical(attraction_clean).select(F.col("attraction_id").alias("canonical_attraction_id"))
+    known_attractions = attraction_clean.join(canonical, "canonical_attraction_id", "left_semi")
+
+    def labelled(df: DataFrame, table: str, id_col: str, labels: dict[str, Column]) -> DataFrame:
+        held = F.array_compact(F.array(*[F.when(test, F.lit(label)) for label, test in labels.items()]))
+        return df.select(F.lit(table).alias("source_table"), F.col(id_col).alias("row_id"), F.explode(held).alias("label"))
+
+    visits = with_orphan_flag(cleaning.fact_visits_clean(star.visits), "guest_id", star.guests, "guest_id", "_no_guest")
+    visits = with_orphan_flag(visits, "ticket_type_id", star.tickets, "ticket_type_id", "_no_ticket")
+    purchases = with_orphan_flag(cleaning.fact_purchases_clean(star.purchases), "visit_id", star.visits, "visit_id", "_no_visit")
+    rides = with_orphan_flag(star.ride_events, "visit_id", star.visits, "visit_id", "_no_visit")
+    rides = with_orphan_flag(rides, "attraction_id", known_attractions, "attraction_id", "_no_attraction")
+    return (
+        labelled(
+            visits,
             "fact_visits",
             "visit_id",
-            SPEND_RULE,
-        ),
-        tag(visits_clean.where(F.col("promotion_code_clean") == "NONE"), "fact_visits", "visit_id", PROMO_RULE),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+            {
+                GUEST_FK: F.col("_no_guest"),
+                TICKET_FK: F.col("_no_ticket"),
+                SPEND_RULE: F.col("spend_cents_clean").isNull(),
+                PROMO_RULE: F.col("promotion_code_clean") == "NONE",
+            },
+        )
+        .unionByName(
+            labelled(
+                rides,
+                "fact_ride_events",
+                "ride_event_id",
+                {
+                    RIDE_VISIT_FK: F.col("_no_visit"),
+                    RIDE_ATTRACTION_FK: F.col("_no_attraction"),
+                    WAIT_RULE: F.col("wait_minutes").isNull(),
+                    PHOTO_RULE: text.is_blank(F.col("photo_purchase")),
+                },
+            )
+        )
+        .unionByName(
+            labelled(
+                purchases,
+                "fact_purchases",
+                "purchase_id",
+                {PURCHASE_VISIT_FK: F.col("_no_visit"), AMOUNT_RULE: F.col("amount_cents_clean").isNull()},
+            )
+        )
+    )

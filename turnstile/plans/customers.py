@@ -284,14 +284,14 @@ def ticket_change_paths(visits_clean: DataFrame, tickets: DataFrame, guests: Dat
     Visits count when their guest is registered, their ticket type is known
     and their date parses; they are ordered by date, then visit id.  The
     previous visit comes from the skew-safe lag of
-    :mod:`turnstile.operators.ordered`, so the shared walk-up account is
-    spread over its days instead of landing in one task.
+    :mod:`turnstile.operators.ordered`, and registration, which belongs to the
+    guest, is checked on counts per guest.  So no step gathers the raw visits
+    of the shared walk-up account in one task.
     """
     names = broadcast_if_small(tickets.select("ticket_type_id", "ticket_type_name"))
     dated = (
         visits_clean.select("visit_id", "guest_id", "ticket_type_id", dates.strict_date(F.col("visit_date")).alias("d"))
-        .where(F.col("d").isNotNull())
-        .join(guests.select("guest_id"), "guest_id", "left_semi")
+        .where(F.col("d").isNotNull() & F.col("guest_id").isNotNull())
         .join(names, "ticket_type_id", "inner")
     )
     paths = with_previous(dated, ["guest_id"], "d", "visit_id", "ticket_type_name", "from_ticket").where(
@@ -301,7 +301,8 @@ def ticket_change_paths(visits_clean: DataFrame, tickets: DataFrame, guests: Dat
         F.count(F.lit(1)).alias("_n")
     )
     return (
-        per_guest.groupBy("from_ticket", "to_ticket")
+        per_guest.join(guests.select("guest_id"), "guest_id", "left_semi")
+        .groupBy("from_ticket", "to_ticket")
         .agg(F.sum("_n").cast("bigint").alias("transitions"), F.count(F.lit(1)).alias("guests"))
         .orderBy(F.desc("transitions"), "from_ticket", "to_ticket")
     )

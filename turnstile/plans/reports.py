@@ -46,7 +46,9 @@ def spend_ledger_cents(visits_clean: DataFrame, purchases_clean: DataFrame, gues
     )
 
 
-def spend_ledger(visits_clean: DataFrame, purchases_clean: DataFrame, guests_clean: DataFrame) -> DataFrame:
+def spend_ledger(
+    visits_clean: DataFrame, purchases_clean: DataFrame, guests_clean: DataFrame, high_cents: int = HIGH_PURCHASE_CENTS
+) -> DataFrame:
     """The ledger with amounts in dollars and a High/Regular purchase flag."""
     ledger = spend_ledger_cents(visits_clean, purchases_clean, guests_clean)
     return ledger.select(
@@ -54,19 +56,40 @@ def spend_ledger(visits_clean: DataFrame, purchases_clean: DataFrame, guests_cle
         "guest_name",
         money.to_dollars(F.col("amount_cents")).alias("amount_dollar"),
         "spend_type",
-        F.when(F.col("amount_cents") >= HIGH_PURCHASE_CENTS, F.lit("High Purchase"))
+        F.when(F.col("amount_cents") >= high_cents, F.lit("High Purchase"))
         .otherwise(F.lit("Regular Purchase"))
         .alias("customer_type"),
     )
 
 
-def guest_purchase_profile(ledger_cents: DataFrame) -> DataFrame:
-    """Per guest: ledger rows, high purchases, largest and exact mean amount."""
-    return ledger_cents.groupBy("guest_id").agg(
-        F.count(F.lit(1)).alias("purchase_count"),
-        F.count_if(F.col("amount_cents") >= HIGH_PURCHASE_CENTS).alias("high_purchase_count"),
-        money.to_dollars(F.max("amount_cents")).alias("max_amount"),
-        stats.rounded_ratio(money.cents_sum(F.col("amount_cents")), F.count(F.lit(1)), 2, 2).alias("average_amount"),
+def guest_purchase_profile(
+    visits_clean: DataFrame, purchases_clean: DataFrame, guests_clean: DataFrame, high_cents: int = HIGH_PURCHASE_CENTS
+) -> DataFrame:
+    """Per guest: ledger rows, high purchases, largest and exact mean amount.
+
+    Purchases are reduced per visit and then everything per guest before guests
+    are looked up, so the shared walk-up account never gathers in one task.
+    """
+
+    def reduced(rows: DataFrame, key: str, cents: str) -> DataFrame:
+        return rows.where(F.col(cents).isNotNull()).groupBy(key).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col(cents) >= high_cents).alias("high"),
+            F.max(cents).alias("most"),
+            money.cents_sum(F.col(cents)).alias("total"),
+        )
+
+    in_park = reduced(purchases_clean, "visit_id", "amount_cents_clean").join(visits_clean.select("visit_id", "guest_id"), "visit_id")
+    both = reduced(visits_clean, "guest_id", "spend_cents_clean").unionByName(in_park.drop("visit_id"))
+    per_guest = both.groupBy("guest_id").agg(*[F.sum(c).alias(c) for c in ("n", "high", "total")], F.max("most").alias("most"))
+    # The ledger has a row per guest record, so a guest recorded twice counts twice.
+    records = guests_clean.groupBy("guest_id").agg(F.count(F.lit(1)).alias("records"))
+    return per_guest.join(records, "guest_id").select(
+        "guest_id",
+        (F.col("n") * F.col("records")).alias("purchase_count"),
+        (F.col("high") * F.col("records")).alias("high_purchase_count"),
+        money.to_dollars(F.col("most")).alias("max_amount"),
+        stats.rounded_ratio(F.col("total"), F.col("n"), 2, 2).alias("average_amount"),
     )
 
 

@@ -26,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.operators.merge import latest_per_key
@@ -79,7 +79,7 @@ def current_table(spark: SparkSession, target_dir: str, name: str) -> DataFrame
     return latest_per_key(rows, [KEYS[name]], order).drop(RUN, "_order")
 
 
-def refresh_once(spark: SparkSession, source_dir: str, target_dir: str, until: dt.datetime | None = None) -> int:
+def refresh_once(spark: SparkSession, source_dir: str, target_dir: str, until: dt.datetime | Column | None = None) -> int:
     """Merge raw rows not merged yet; returns the run number it committed.
 
     ``until`` limits the run to rows that arrived at or before that time, which
@@ -89,14 +89,14 @@ def refresh_once(spark: SparkSession, source_dir: str, target_dir: str, until: d
     if log is None:
         run, marks = 0, {}
     else:
-        summary = log.groupBy("table_name").agg(F.max("max_ingested_at").alias("m"), F.max(RUN).alias("r")).collect()
+        summary = log.groupBy("table_name").agg(F.unix_micros(F.max("max_ingested_at")).alias("m"), F.max(RUN).alias("r")).collect()
         marks = {row["table_name"]: row["m"] for row in summary}
         run = max(row["r"] for row in summary) + 1
 
     def arrived(df: DataFrame, table: str) -> DataFrame:
         mark = marks.get(table)
         if mark is not None:
-            df = df.where(F.col("ingested_at") > F.lit(mark))
+            df = df.where(F.col("ingested_at") > F.timestamp_micros(F.lit(mark)))
         if until is not None:
             df = df.where(F.col("ingested_at") <= F.lit(until))
         return df
@@ -123,11 +123,12 @@ def refresh_once(spark: SparkSession, source_dir: str, target_dir: str, until: d
         arrival = F.max("ingested_at") if "ingested_at" in part.columns else F.lit(None).cast("timestamp")
         stats = part.agg(arrival.alias("m"), F.count(F.lit(1)).alias("n")).select(
             F.lit(name).alias("table_name"),
-            F.coalesce(F.col("m"), F.lit(marks.get(name)).cast("timestamp")).alias("max_ingested_at"),
+            F.coalesce(F.col("m"), F.timestamp_micros(F.lit(marks.get(name)).cast("long"))).alias("max_ingested_at"),
             F.col("n").alias("rows_added"),
         )
         written = stats if written is None else written.unionByName(stats)
-    written.write.mode("overwrite").parquet(f"{_folder(target_dir, COMMITS)}/{RUN}={run}")
+    # One file, so that a commit is there as a whole or not at all.
+    written.coalesce(1).write.mode("overwrite").parquet(f"{_folder(target_dir, COMMITS)}/{RUN}={run}")
     return run
 
 
