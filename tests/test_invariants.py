@@ -64,3 +64,15 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
         )
     for one, seven in zip(*results):
         assert_same_rows(seven, one.columns, spark_rows(one), "repartitioned")
+
+
+def test_purchase_profile_counts_the_ledger(spark, odd_dir):
+    ledger = jobs.spend_ledger(spark, odd_dir).groupBy("guest_id").agg(
+        F.count("*").alias("purchase_count"),
+        F.count_if(F.col("customer_type") == "High Purchase").alias("high_purchase_count"),
+        F.max("amount_dollar").alias("max_amount"),
+    )
+    profile = jobs.guest_purchase_profile(spark, odd_dir)
+    assert [t for _, t in profile.dtypes] == ["bigint", "bigint", "bigint", "double", "double"]
+    profile = profile.select(ledger.columns)
+    assert profile.exceptAll(ledger).isEmpty() and ledger.exceptAll(profile).isEmpty()
