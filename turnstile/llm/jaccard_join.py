@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.components import components
+from turnstile.llm.components import stars
 from turnstile.llm.texts import WORD_BYTES, Words, mix, slices
 from turnstile.session import ensure_checkpoint_dir, new_run_folder
 
@@ -187,34 +187,38 @@ def _components_of_sets(sets: DataFrame) -> DataFrame:
     # few of them, which joins groups of close copies; in the second every shingle
     # has its own, which joins looser groups.  The rest meet pair by pair.
     for hub_seed in (F.pmod("gram", F.lit(HUBS)), F.col("gram")):
-        at = _open(rare, found)
-        hubs = at.groupBy("gram").agg(F.min_by(F.struct("x", "component"), F.xxhash64("x.set", hub_seed)).alias("hub"))
-        stars = at.join(hubs, "gram").select("x", "component", F.col("hub.x").alias("y"), F.col("hub.component").alias("other"))
+        at = _placed(rare, found)
+        hub = F.min_by(F.struct("x", "component"), F.xxhash64("x.set", hub_seed)).alias("hub")
+        stands = at.join(_open(at, hub), "gram").select("x", "component", F.col("hub.x").alias("y"), F.col("hub.component").alias("other"))
         alike = 4 * F.least("x.size", "y.size") >= 3 * F.greatest("x.size", "y.size")
-        found = _joined(found, stars.where((F.col("component") != F.col("other")) & alike), sets)
-    at = _open(rare, found)
+        found = _joined(found, stands.where((F.col("component") != F.col("other")) & alike), sets)
+    at = _placed(rare, found)
+    at = at.join(_open(at), "gram")
     other = at.select("gram", F.col("x").alias("y"), F.col("component").alias("other"))
     return _joined(found, at.join(other, "gram").where((F.col("component") < F.col("other")) & _may_link("x", "y")), sets)
 
 
-def _open(rare: DataFrame, found: DataFrame | None) -> DataFrame:
-    """Rows of ``rare`` with their component, for shingles that more than one component has."""
-    if found:
-        at = rare.join(found.withColumnRenamed("node", "known"), F.col("x.set") == F.col("known"), "left")
-        at = at.select("gram", "x", F.coalesce("component", "x.set").alias("component"))
-    else:
-        at = rare.withColumn("component", F.col("x.set"))
-    several = at.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    return at.join(several.select("gram"), "gram")
+def _placed(rare: DataFrame, found: DataFrame | None) -> DataFrame:
+    """Rows of ``rare`` with their component as far as it is known."""
+    if found is None:
+        return rare.withColumn("component", F.col("x.set"))
+    at = rare.join(found.withColumnRenamed("node", "known"), F.col("x.set") == F.col("known"), "left")
+    return at.select("gram", "x", F.coalesce("component", "x.set").alias("component"))
+
+
+def _open(at: DataFrame, *more: Column) -> DataFrame:
+    """Shingles that more than one component has, with the aggregates ``more``."""
+    several = at.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), *more)
+    return several.where("low <> high").drop("low", "high")
 
 
 def _joined(found: DataFrame | None, candidates: DataFrame, sets: DataFrame) -> DataFrame:
     """Components after those of the candidate pairs (x, y) that are similar enough are linked."""
     pairs = candidates.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
     links = _linked(pairs, sets)
-    if found:
-        links = links.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a <> b"))
-    return components(links.checkpoint())
+    if found is not None:
+        links = links.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    return stars(links)
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
