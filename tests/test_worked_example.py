@@ -10,6 +10,7 @@ import pytest
 from helpers import normalise, spark_rows
 
 from turnstile import jobs
+from turnstile.plans import cleaning, rides
 from turnstile.sources.star import SCHEMAS
 
 ROWS = {
@@ -151,6 +152,27 @@ def test_hand_worked_answers(spark, park, name):
     assert normalise(spark_rows(getattr(jobs, name)(spark, park).select(*columns))) == normalise(rows)
 
 
+def test_first_ride_of_the_first_visit(spark):
+    attractions = spark.createDataFrame([(1, "Loop"), (2, "LOOP!"), (3, "Log Run")], "attraction_id long, attraction_name string")
+    attractions = attractions.selectExpr("*", "'' AS category", "0 AS min_height_cm", "'' AS opened_date")
+    visits = [(10, 1, "2025-07-02"), (11, 1, "2025-07-01"), (12, 2, "2025-07-01"), (13, 2, "2025-07-01"), (14, 3, "soon"), (15, 4, "2025-07-01"), (16, 99, "2025-07-01")]
+    rides_taken = [
+        (1, 10, 1, "08:00"),  # an earlier hour, but a later visit
+        (2, 11, 3, "09:30:59"), (3, 11, 2, "09:30:01"), (4, 11, 1, "9:00"), (5, 11, 1, "24:00"), (6, 11, 1, None),
+        (7, 12, 2, "23:59"), (8, 13, 3, "10:00"),
+        (9, 14, 3, "10:00"),  # no date
+        (10, 15, 77, "10:00"), (11, 15, 3, "10:01"),  # first at an unknown attraction
+        (12, 16, 3, "10:00"),  # not registered
+    ]
+    found = rides.guest_first_ride(
+        spark.createDataFrame(rides_taken, "ride_event_id long, visit_id long, attraction_id long, ride_time string"),
+        cleaning.dim_attraction_clean(attractions),
+        spark.createDataFrame(visits, "visit_id long, guest_id long, visit_date string"),
+        spark.createDataFrame([(1,), (2,), (3,), (4,), (5,)], "guest_id long"),
+    )
+    assert sorted(map(tuple, found.collect())) == [(1, "LOOP", 1), (3, "LOG RUN", 1)]
+
+
 def test_guest_profile_agrees_with_its_parts(spark, park):
     profile = jobs.guest_360(spark, park)
     assert sorted(r["guest_id"] for r in profile.collect()) == [1, 2, 3]

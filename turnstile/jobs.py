@@ -392,6 +392,15 @@ def attraction_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def guest_first_ride(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rides.guest_first_ride(
+        _events(spark, source_dir),
+        _attraction_clean(spark, source_dir),
+        read_table(spark, source_dir, "fact_visits"),
+        read_table(spark, source_dir, "dim_guest"),
+    )
+
+
 def guest_ride_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return rides.guest_ride_mix(
         _events(spark, source_dir),

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from turnstile.functions import dates, stats
 from turnstile.functions.clock import clock_hour
-from turnstile.plans.cleaning import attraction_lookup, ride_events_lookup_free
+from turnstile.plans.calendar import visit_date_key
+from turnstile.plans.cleaning import attraction_lookup, dim_attraction_canonical, ride_events_lookup_free
 from turnstile.plans.features import bucket_rank, wait_bucket
 from turnstile.plans.reports import APPROX_ACCURACY
 
 LONG_WAIT_MINUTES = 45
 WAIT_QUANTILES = (0.5, 0.9, 0.99)
+# A ride time that starts with hours and minutes; what follows is ignored.
+TIMED = r"\A([01][0-9]|2[0-3]):[0-5][0-9]"
 
 
 def attraction_performance(events: DataFrame, attraction_clean: DataFrame, canonical: DataFrame) -> DataFrame:
@@ -245,3 +248,37 @@ def guest_ride_mix(events: DataFrame, attraction_clean: DataFrame, visits: DataF
     )
     total = F.sum("rides").over(Window.partitionBy("guest_id"))
     return per_guest.select("guest_id", "category", "rides", stats.share(F.col("rides"), total).alias("ride_share"))
+
+
+def guest_first_ride(events: DataFrame, attraction_clean: DataFrame, visits: DataFrame, guests: DataFrame) -> DataFrame:
+    """How many registered guests each canonical attraction drew first: the
+    earliest timed ride of the guest's earliest dated visit was there.
+
+    Ties go to the smaller visit id and the smaller event id.  A guest whose
+    first visit has no timed ride, or began at an unknown attraction, counts
+    nowhere.  Visits per guest and rides per visit are both reduced to their
+    minimum before they are shuffled.
+    """
+    first_visit = (
+        visits.select("guest_id", "visit_id", visit_date_key(F.col("visit_date")).alias("date_id"))
+        .where("date_id is not null")
+        .groupBy("guest_id")
+        .agg(F.min(F.struct("date_id", "visit_id")).alias("first"))
+        .join(guests.select("guest_id").distinct(), "guest_id", "left_semi")
+        .select("first.visit_id")
+    )
+    attraction = F.col("attraction_id")
+    first_ride = (
+        events.where(F.col("ride_time").rlike(TIMED))
+        .select("visit_id", "ride_event_id", F.substring("ride_time", 1, 5).alias("time"), attraction.alias("raw_attraction_id"))
+        .join(attraction_lookup(attraction_clean).select("raw_attraction_id", "attraction_id"), "raw_attraction_id", "left")
+        .groupBy("visit_id")
+        .agg(F.min(F.struct("time", "ride_event_id", attraction.isNull().alias("unknown"), "attraction_id")).alias("first"))
+        .select("visit_id", "first.attraction_id")
+    )
+    drawn = first_visit.join(first_ride, "visit_id").groupBy("attraction_id").agg(F.count(F.lit(1)).alias("guest_count"))
+    return (
+        dim_attraction_canonical(attraction_clean)
+        .join(drawn, "attraction_id", "left")
+        .select(attraction.cast("bigint").alias("attraction_id"), "attraction_name_clean", F.coalesce("guest_count", F.lit(0)).cast("bigint").alias("guest_count"))
+    )
