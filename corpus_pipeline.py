@@ -7,10 +7,12 @@ one before it wrote, so a stage that fails can be run again on its own.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import jobs
+from turnstile.llm import jobs, packing
 from turnstile.llm.jaccard_join import similar_documents
 from turnstile.llm.personal_data import masked, with_personal_data
 from turnstile.llm.quality import with_quality
@@ -55,9 +57,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document's tokens go in sequences of at most 2,048."""
+    """Each document's token ids in pieces, and where they go in sequences of at most 2,048."""
     share_package(spark)
-    return jobs.packed(docs)
+    return packing.pack(packing.cut_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
 
 
 STAGES = [

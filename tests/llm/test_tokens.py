@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from turnstile.llm import packing, token_files
 from turnstile.llm.byte_pair import SPLIT, BytePairCoder, with_decoded, with_token_ids
 from turnstile.llm.piece_encoder import PieceEncoder
@@ -97,3 +98,12 @@ def test_packing_places_each_piece_once_without_gaps(docs):
 
 def test_packing_an_empty_table(docs):
     assert packing.pack(packing.cut_documents(docs.where(F.lit(False)), WORDS)).count() == 0
+
+
+def test_pipeline_writes_the_ids_of_its_sequences(spark, docs):
+    sequences = defaultdict(dict)
+    for r in corpus_pipeline.pack_documents(spark, docs.where("doc_id < 9000"), "").collect():
+        sequences[r["sequence_id"]][r["offset"]] = r["ids"]
+    ids = [x for pieces in sequences.values() for _, piece in sorted(pieces.items()) for x in piece]
+    library = Tokenizer.from_file(WORDS)
+    assert sorted(ids) == sorted(x for text in TEXTS for x in [*library.encode(text, add_special_tokens=False).ids, 1])
