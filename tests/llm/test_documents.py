@@ -61,6 +61,23 @@ def test_personal_data_spans_and_masks(spark):
     assert rows[0]["masked"] == "Mail [EMAIL], card [CARD]" and rows[5]["masked"] is None
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    """The account numbers are the usual printed examples; the texts around them are made up."""
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"
+    cases = [
+        ("DE89370400440532013000 Thanks", ["DE89370400440532013000"]),
+        (f"{german} BIC COBADEFFXXX", [german]),
+        (f"{british} OR x", [british]),
+        (f"{german} 2024 was", [german]),
+        (f"{norwegian} {british} {german} A", [norwegian, british, german]),
+        (f"{german}1 and DE88 3704 0044 0532 0130 00 Thanks", []),
+    ]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = with_personal_data(rows).withColumn("masked", masked(F.col("text"), F.col("personal_data"))).orderBy("doc_id").collect()
+    assert [[s["value"] for s in r["personal_data"] if s["kind"] == "iban"] for r in found] == [values for _, values in cases]
+    assert found[0]["masked"] == "[IBAN] Thanks" and found[3]["masked"] == "[IBAN] 2024 was"
+
+
 def test_fingerprints_compare_texts(spark):
     texts = ["One. Two. Three.\nFour.", "One. Two. Three.\nFour.", "One. Two. Three.\nFive.", "Other words.", None, ""]
     prints = merkle.with_fingerprint(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "text", "print")

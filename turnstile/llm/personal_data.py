@@ -18,6 +18,30 @@ from pyspark.sql import functions as F
 
 _LOCAL, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]++"
 
+#: Countries by the length of their account numbers, spaces aside; also those that use such numbers without being in the registry.
+#: The length tells where a number ends when capitals or digits follow it.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST",
+    26: "DZ|IR|IS|TR",
+    27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN = "|".join(rf"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}+" for length, countries in IBAN_COUNTRIES.items())
+
 
 class Kind(NamedTuple):
     """A kind of personal data: its pattern, text that any match holds, words that speak for it, and its score without them."""
@@ -34,7 +58,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", "ip|address|host|server", 0.6),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", "", "card|visa|credit|payment", 0.8),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", "phone|tel|call|mobile|fax", 0.7),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "", "iban|account|bank|transfer", 0.9),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", "", "iban|account|bank|transfer", 0.9),
 )
 #: Code points before a span in which context words count, and what they add to its score.
 CONTEXT_CHARS, CONTEXT_SCORE = 40, 0.1
