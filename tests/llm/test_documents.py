@@ -87,6 +87,20 @@ def test_fingerprints_compare_texts(spark):
     assert [r[0] for r in pairs.select(merkle.likeness(F.col("a"), F.col("b"))).collect()] == [1.0, 0.75, 0.0, 0.0, 1.0]
 
 
+def test_differences_name_the_branches(spark):
+    pairs = [
+        ("A. B.\nC.\n\nD.", "A. X.\nC.\n\nD.", [(0, 0, 1)]),
+        ("A. B.\nC.\n\nD.", "A. B.\nC.\n\nD.", []),
+        ("A.\n\nB.\n\n", "A.\n\nB.\n\nD. E.", [(2, 0, 0), (2, 0, 1)]),
+        # The line breaks that now follow C belong to its section.
+        ("A.\n\nB.\nC.", "A.\n\nB.\nC.\n\nD.", [(1, 1, 0), (1, 2, 0), (1, 3, 0), (2, 0, 0)]),
+        (None, "", []),
+    ]
+    rows = spark.createDataFrame([(i, a, b) for i, (a, b, _) in enumerate(pairs)], "id long, a string, b string")
+    found = merkle.with_differences(rows, "a", "b", "places").orderBy("id").collect()
+    assert [[tuple(x) for x in r["places"]] for r in found] == [places for _, _, places in pairs]
+
+
 @pytest.mark.parametrize("ids", [[5], [0, 1, 2, 1000, 10**9], list(range(300))])
 def test_next_row_goes_round(spark, ids):
     rows = merkle.with_next(spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string"), "doc_id", ["text"])

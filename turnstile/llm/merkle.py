@@ -9,6 +9,8 @@ in short form: "/" begins a section and "." a paragraph.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +50,36 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(F.substring(left, 1, 32) == F.substring(right, 1, 32), F.lit(1.0)).otherwise(shared)
 
 
+def with_differences(rows: DataFrame, left: str, right: str, name: str) -> DataFrame:
+    """Add where the texts in columns ``left`` and ``right`` differ: an array of section, paragraph and part, counted from 0.
+
+    The trees are compared place by place from the top, and branches with equal
+    digests are not entered.  Parts that only one text has count as different;
+    NULL counts as the empty text.
+    """
+    node = lambda children: F.md5(F.array_join(children, ""))
+    paragraph = lambda parts: F.struct(node(parts).alias("digest"), parts.alias("below"))
+    section = lambda x: F.struct(node(F.transform(x, node)).alias("digest"), F.transform(x, paragraph).alias("below"))
+    tree = lambda text: F.transform(_digests(F.coalesce(F.col(text), F.lit(""))), section)
+    none = F.array().cast("array<struct<section:int,paragraph:int,part:int>>")
+
+    def pairs(a: Column, b: Column) -> Column:
+        """Children by place; where one side has fewer, its own are NULL."""
+        return F.arrays_zip(F.coalesce(a, F.array()).alias("a"), F.coalesce(b, F.array()).alias("b"))
+
+    def unlike(a: Column, b: Column, enter: Callable[[Column, Column, Column], Column]) -> Column:
+        """What ``enter`` finds below the nodes that differ."""
+        below = lambda x, i: F.when(x["a"]["digest"].eqNullSafe(x["b"]["digest"]), none).otherwise(enter(x["a"]["below"], x["b"]["below"], i))
+        return F.flatten(F.transform(pairs(a, b), below))
+
+    def parts(a: Column, b: Column, i: Column, j: Column) -> Column:
+        place = lambda x, k: F.when(~x["a"].eqNullSafe(x["b"]), F.struct(i.alias("section"), j.alias("paragraph"), k.alias("part")))
+        return F.filter(F.transform(pairs(a, b), place), lambda x: x.isNotNull())
+
+    found = unlike(F.col("_left"), F.col("_right"), lambda a, b, i: unlike(a, b, lambda c, d, j: parts(c, d, i, j)))
+    return rows.withColumns({"_left": tree(left), "_right": tree(right)}).withColumn(name, found).drop("_left", "_right")
+
+
 def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` from the row with the next smaller ``key``; the last row's next is the first.
 
