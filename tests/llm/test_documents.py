@@ -107,6 +107,19 @@ def test_next_row_goes_round(spark, ids):
     assert {r["doc_id"]: int(r["next_text"]) for r in rows.collect()} == {i: ids[k - 1] for k, i in enumerate(ids)}
 
 
+def test_a_far_id_and_nulls_leave_slices_even(spark):
+    ids = [*range(3000), 10**12, *[None] * 1000]
+    rows = spark.createDataFrame([(i, str(n)) for n, i in enumerate(ids)], "doc_id long, text string").repartition(4)
+    sizes = [r["count"] for r in rows.groupBy(merkle.even_slices(rows, "doc_id", ["text"]).alias("slice")).count().collect()]
+    assert sum(sizes) == len(ids) and max(sizes) < len(ids) / 10
+    following = {r["text"]: r["next_text"] for r in merkle.with_next(rows, "doc_id", ["text"]).collect()}
+    walk = ["3000"]
+    while len(walk) < len(ids):
+        walk.append(following[walk[-1]])
+    assert [int(x) for x in walk[:3001]] == [3000, *reversed(range(3000))]
+    assert len(set(walk)) == len(ids) and following[walk[-1]] == "3000"
+
+
 def test_top_k_equals_brute_force(spark):
     vectors = {i: v for i, v in enumerate(np.random.default_rng(1).integers(-3, 4, (200, 6)).tolist())}
     rows = spark.createDataFrame([*vectors.items(), (500, None), (3, vectors[3])], "vec_id long, vector array<long>")

@@ -80,25 +80,43 @@ def with_differences(rows: DataFrame, left: str, right: str, name: str) -> DataF
     return rows.withColumns({"_left": tree(left), "_right": tree(right)}).withColumn(name, found).drop("_left", "_right")
 
 
+def even_slices(rows: DataFrame, key: str, columns: list[str]) -> Column:
+    """A number that deals ``rows`` to slices of about as many rows each, a few per shuffle partition.
+
+    Slices ascend with ``key``.  NULL keys have negative slices, which descend
+    with the hash of ``columns``.
+    """
+    slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    marks = F.percentile_approx(key, [i / slices for i in range(1, slices)], 10 * slices)
+    bounds, total, nulls = rows.agg(marks, F.count(F.lit(1)), F.count_if(F.col(key).isNull())).first()
+    bounds = sorted(set(bounds or []))
+    place = F.lit(0)
+    if bounds:  # how many bounds the key reaches, by binary search
+        steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
+        reached = lambda at, step: F.get(F.lit(bounds), at + step - 1) <= F.col(key)
+        place = F.aggregate(F.lit(steps), F.lit(0), lambda at, step: F.when(reached(at, step), at + step).otherwise(at))
+    bits = (nulls * slices // max(total, 1)).bit_length()
+    part = F.shiftright(F.xxhash64(*columns), 64 - bits) + (1 << bits - 1) if bits else F.lit(0)
+    return F.when(F.col(key).isNull(), -1 - part).otherwise(place).cast("long")
+
+
 def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` from the row with the next smaller ``key``; the last row's next is the first.
 
-    Keys are dealt to slices of equal width, a few per shuffle partition, and
-    each slice also gets the first row of the slice below it, so no task orders
-    all rows.  Rows with equal keys follow each other in the order of their
-    columns' hash, and NULL keys come last.
+    Rows are dealt to slices of about equal size by their keys, and each slice
+    also gets the first row of the slice below it, so no task orders all rows.
+    Rows with equal keys follow each other in the order of their columns' hash,
+    and NULL keys come last.
     """
-    slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    width = 1 if low is None else (high - low) // slices + 1
-    slice_ = F.coalesce(F.floor((F.col(key) - F.lit(low or 0)) / F.lit(width)).cast("long"), F.lit(-1))
+    slice_ = even_slices(rows, key, columns)
     tops = rows.select(slice_.alias("_slice"), key).groupBy("_slice").agg(F.max(key).alias("_top"))
     # One row per slice: a few per partition of the shuffle.
     above = F.coalesce(F.lead("_slice").over(Window.orderBy("_slice")), F.min("_slice").over(Window.partitionBy(F.lit(0))))
     tops = tops.select("_slice", "_top", above.alias("_above"))
 
     own = rows.withColumn("_slice", slice_).withColumn("_guest", F.lit(False))
-    guests = own.join(tops, "_slice").where(F.col(key).eqNullSafe(F.col("_top"))).withColumn("_slice", F.col("_above")).withColumn("_guest", F.lit(True))
+    # A few rows per shuffle partition, so the texts stay where they are.
+    guests = own.join(F.broadcast(tops), "_slice").where(F.col(key).eqNullSafe(F.col("_top"))).withColumn("_slice", F.col("_above")).withColumn("_guest", F.lit(True))
     order = Window.partitionBy("_slice").orderBy("_guest", F.col(key).desc_nulls_last(), "_tie")
     tied = own.unionByName(guests.select(own.columns)).withColumn("_tie", F.xxhash64(*columns))
     following = tied.withColumn("_next", F.lead(F.struct(*columns)).over(order)).where(~F.col("_guest"))
