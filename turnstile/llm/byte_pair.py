@@ -20,14 +20,16 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.piece_encoder import KEPT_PIECES, gather
+from turnstile.llm.piece_encoder import BYTE_LEVEL as SPLIT
 from turnstile.llm.texts import Finish, pieces, slices
 
-#: The split pattern published with the rank file's vocabulary.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Words and segments whose results a process keeps; those it has not met again for as long are forgotten.
+KEPT = 200_000
 
 #: Bytes of words in one recursive query, which bounds its memory.
 QUERY_BYTES = 1 << 19
+#: Segments that are decoded in one query.
+SEGMENTS = 50_000
 #: Longer words contract all occurrences of their lowest-ranked pair at once.
 LONG_WORD = 64
 
@@ -43,7 +45,7 @@ WITH RECURSIVE state(word, place, token, live) AS (
     FROM (
       SELECT word, place, token, (rank::BIGINT << 32) + place AS pair
       FROM (SELECT word, place, token, lead(token) OVER (PARTITION BY word ORDER BY place) AS next FROM state WHERE live)
-      LEFT JOIN merges ON first_second = token::BIGINT * 65536 + next))
+      LEFT JOIN merges ON first_second = token::BIGINT * {factor} + next))
   WHERE best IS NULL OR pair_before IS DISTINCT FROM best)
 SELECT word, token FROM state WHERE NOT live ORDER BY word, place
 """
@@ -65,15 +67,39 @@ WITH RECURSIVE state(word, place, token, live) AS (
           SELECT word, place, token, rank, min(rank) OVER (PARTITION BY word) AS best,
                  row_number() OVER (PARTITION BY word ORDER BY place) AS nth
           FROM (SELECT word, place, token, lead(token) OVER (PARTITION BY word ORDER BY place) AS next FROM state WHERE live)
-          LEFT JOIN merges ON first_second = token::BIGINT * 65536 + next))))
+          LEFT JOIN merges ON first_second = token::BIGINT * {factor} + next))))
   WHERE NOT taken_before)
 SELECT word, token FROM state WHERE NOT live ORDER BY word, place
 """
 
-_DECODE = """
-SELECT segment, string_agg(latin, '' ORDER BY place) AS latin
-FROM ids JOIN vocabulary USING (token) GROUP BY segment ORDER BY segment
-"""
+_DECODE = "SELECT string_agg(latin, '' ORDER BY place) FROM ids JOIN vocabulary USING (token)"
+
+
+class Recent(dict):
+    """Results by key, in two generations: once ``limit`` are known, only those asked for again stay."""
+
+    def __init__(self, limit: int = KEPT):
+        super().__init__()
+        self._limit, self._before = limit, {}
+
+    def missing(self, keys: set) -> list:
+        """Which of ``keys`` have no result yet; the others are at hand until the next call."""
+        if len(self) > self._limit:
+            self._before = dict(self)
+            self.clear()
+        absent = keys - self.keys()
+        again = {key: self._before[key] for key in absent if key in self._before}
+        self.update(again)
+        return list(absent - again.keys())
+
+
+def gather(values: list[bytes], order: pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    """Ids per text from the ids of each distinct piece (packed int32), the pieces' order and each text's offsets in it."""
+    ends = np.cumsum([0, *map(len, values)], dtype=np.int64) // 4
+    lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(values), np.int32)))
+    taken = lists.take(order)
+    at = taken.offsets.to_numpy()
+    return pa.ListArray.from_arrays(pa.array((at - at[0])[offsets]), taken.flatten())
 
 
 class BytePairCoder:
@@ -83,14 +109,18 @@ class BytePairCoder:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._split = regex.compile(SPLIT)
-        self._known: dict[str, bytes] = {}
+        self._known, self._decoded = Recent(), Recent()
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         first, second, rank = np.array(pairs, np.int64).T
+        factor = max(ranks.values()) + 1  # makes one number of two ids
+        self._short, self._long = _ENCODE.format(factor=factor), _ENCODE_LONG.format(factor=factor)
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
-        self._load("merges", {"first_second": first * 65536 + second, "rank": rank.astype(np.int32)})
+        self._load("merges", {"first_second": first * factor + second, "rank": rank.astype(np.int32)})
         self._load("vocabulary", {"token": np.array(list(ranks.values()), np.int32), "latin": [t.decode("latin-1") for t in ranks]})
-        self._starts_word = np.zeros(max(ranks.values()) + 1, bool)
+        self._starts_word = np.zeros(factor, bool)
+        self._sizes = np.zeros(factor, np.int64)
+        self._sizes[list(ranks.values())] = [len(t) for t in ranks]
         self._starts_word[[rank for t, rank in ranks.items() if t[:1] == b" "]] = True
 
     def _load(self, name: str, columns: dict) -> None:
@@ -112,17 +142,16 @@ class BytePairCoder:
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """One list of ids (int32) per text; the array must hold no nulls."""
         coded, offsets = pieces(texts)
-        split = [self._split.findall(x) for x in coded.dictionary.to_pylist()]
-        if len(self._known) > KEPT_PIECES:
-            self._known.clear()
-        new = list({w for words in split for w in words if w not in self._known})
+        # A space and letters are one match of the pattern.
+        split = [[x] if x.isascii() and x[:1] == " " and x[1:].isalpha() else self._split.findall(x) for x in coded.dictionary.to_pylist()]
+        new = self._known.missing({w for words in split for w in words})
         sizes = np.array([len(w.encode()) for w in new], np.int64)
         order = np.argsort(sizes, kind="stable")
         # Words of like length end their merges together, so few rows wait for others.
         part = np.cumsum(sizes[order]) // QUERY_BYTES * 2 + (sizes[order] > LONG_WORD)
         for some in np.split(order, np.flatnonzero(np.diff(part)) + 1) if new else []:
             words = [new[i] for i in some]
-            self._known.update(zip(words, self._encode_words(words, _ENCODE_LONG if sizes[some[-1]] > LONG_WORD else _ENCODE)))
+            self._known.update(zip(words, self._encode_words(words, self._long if sizes[some[-1]] > LONG_WORD else self._short)))
         return gather([b"".join([self._known[w] for w in words]) for words in split], coded.indices, offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
@@ -137,16 +166,16 @@ class BytePairCoder:
         cut[at[:-1][at[:-1] < len(flat)]] = True
         bounds = np.append(np.flatnonzero(cut), len(flat)).astype(np.int32)
         segments = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds * 4), pa.py_buffer(flat)]).dictionary_encode()
-        raw = [np.frombuffer(x, np.int32) for x in segments.dictionary.to_pylist()]
-        plain: list[str] = []
-        size = np.cumsum([len(x) for x in raw]) // QUERY_BYTES if raw else np.zeros(0)
-        for some in np.split(np.arange(len(raw)), np.flatnonzero(np.diff(size)) + 1) if raw else []:
-            counts = [len(raw[i]) for i in some]
-            segment = np.repeat(np.arange(len(some), dtype=np.int32), counts)
-            tokens = np.concatenate([raw[i] for i in some])
-            self._db.register("ids", pa.table({"segment": segment, "place": np.arange(len(tokens)), "token": tokens}))
-            plain += self._db.execute(_DECODE).fetchnumpy()["latin"].tolist()
-        done = pa.array([x.encode("latin-1") for x in plain], pa.binary()).take(segments.indices)
+        distinct = segments.dictionary.to_pylist()
+        new = self._decoded.missing(set(distinct))
+        for lo in range(0, len(new), SEGMENTS):
+            some = new[lo : lo + SEGMENTS]
+            tokens = np.frombuffer(b"".join(some), np.int32)
+            self._db.register("ids", pa.table({"place": np.arange(len(tokens)), "token": tokens}))
+            plain = self._db.execute(_DECODE).fetchall()[0][0].encode("latin-1")
+            ends = np.cumsum(self._sizes[tokens])[np.cumsum([len(x) // 4 for x in some]) - 1].tolist()
+            self._decoded.update(zip(some, (plain[a:b] for a, b in zip([0, *ends], ends))))
+        done = pa.array([self._decoded[x] for x in distinct], pa.binary()).take(segments.indices)
         ends = done.buffers()[1]
         ends = np.frombuffer(ends, np.int32)[: len(done) + 1] if ends and len(done) else np.zeros(1, np.int32)
         offsets = ends[np.searchsorted(bounds[:-1], at)]

@@ -20,19 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.llm.byte_pair import SPLIT
-from turnstile.llm.piece_encoder import KEPT_PIECES
+from turnstile.llm.piece_encoder import byte_letters
 from turnstile.llm.texts import pieces, slices
 
-
-def _byte_letters() -> dict[str, int]:
-    """The letter by which a byte-level vocabulary writes each byte.
-
-    Printable Latin-1 characters stand for themselves, and the other bytes, in
-    order, for the characters from U+0100.
-    """
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
+#: Pieces whose counts a process keeps; it starts afresh beyond them.
+KEPT_PIECES = 400_000
 
 
 class TokenCounter:
@@ -41,7 +33,7 @@ class TokenCounter:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        letters = _byte_letters()
+        letters = byte_letters()
         raw = {token: bytes(letters[c] for c in token) for token in spec["model"]["vocab"] if all(c in letters for c in token)}
         self._ranks: dict[tuple[bytes, bytes], int] = {}
         for rank, pair in enumerate(spec["model"]["merges"]):
