@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.llm.texts import WORD_BYTES, slices
+
 #: Training texts per class, and the longest text that is taken for training.
 PER_CLASS, LONGEST = 4000, 50_000
 
@@ -36,6 +40,22 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, per_class: int
     return text, y, weight / max(weight.mean(), 1e-9) if len(y) else weight
 
 
+def scored(text: Column, score: Callable[[pa.StringArray], np.ndarray]) -> Column:
+    """``score`` of every text, null counting as empty.
+
+    Only this column goes to Python, about 1 MB at a time, which bounds the
+    memory of the n-grams or words that are hashed at once.
+    """
+
+    @F.arrow_udf("double")
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [score(part["text"]) for part in slices(iter([pa.record_batch({"text": texts})]), limit=WORD_BYTES)]
+            yield pa.array(np.concatenate(parts) if parts else np.zeros(0))
+
+    return scores(text)
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 

@@ -9,7 +9,6 @@ the squared sum minus the sum of squares.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.labelled import PER_CLASS, Adam, sigmoid, training_rows
-from turnstile.llm.texts import WORD_BYTES, Words, mix, slices
+from turnstile.llm.labelled import PER_CLASS, Adam, scored, sigmoid, training_rows
+from turnstile.llm.texts import Words, mix
 
 #: Hashed words, classes of each statistic, and the length of an input's vector.
 WORDS, CLASSES, FACTORS = 1 << 15, 16, 6
@@ -37,7 +36,8 @@ def _count(flags: np.ndarray, at: np.ndarray) -> np.ndarray:
 def inputs(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text numbers, input numbers and values of all inputs that are not 0.
 
-    A text of n words has each with the value n ** -0.5, once per occurrence.
+    A word that stands k times among the n of a text has the value k * n ** -0.5.
+    Each input comes once per text, as the sum over pairs of inputs needs it.
     """
     words = Words(texts)
     n = np.diff(words.offsets)
@@ -63,7 +63,9 @@ def inputs(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     classes = [WORDS + CLASSES * i + np.minimum(CLASSES - 1, s * CLASSES).astype(np.int64) for i, s in enumerate(shares)]
     all_texts = np.tile(np.arange(len(texts)), len(classes))
     values = np.concatenate([_share(1, np.sqrt(n))[text], np.full(len(all_texts), len(classes) ** -0.5)])
-    return np.concatenate([text, all_texts]), np.concatenate([(words.hash % np.uint64(WORDS)).astype(np.int64), *classes]), values
+    which = np.concatenate([(words.hash % np.uint64(WORDS)).astype(np.int64), *classes])
+    each, same = np.unique(np.concatenate([text, all_texts]) * INPUTS + which, return_inverse=True)
+    return each // INPUTS, each % INPUTS, np.bincount(same, values, minlength=len(each))
 
 
 @dataclass
@@ -114,12 +116,5 @@ def with_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS)
     like any other text.  ``docs`` keeps its rows and its
     columns, but for an earlier ``quality_score``.
     """
-    docs = docs.drop("quality_score")
     model = fit(*training_rows(docs, labels, "quality", per_class))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            scores = [model.score(part["text"]) for part in slices(iter([whole.select(["text"])]), limit=WORD_BYTES)]
-            yield whole.append_column("quality_score", pa.array(np.concatenate(scores) if scores else []))
-
-    return docs.mapInArrow(score, docs.withColumn("quality_score", F.lit(0.0)).schema)
+    return docs.withColumn("quality_score", scored(F.col("text"), model.score))

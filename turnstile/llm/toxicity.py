@@ -7,7 +7,6 @@ toxic texts hold it than others; logistic regression then weighs the ratios.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.labelled import PER_CLASS, Adam, sigmoid, training_rows
-from turnstile.llm.texts import flat_bytes, slices
+from turnstile.llm.labelled import PER_CLASS, Adam, scored, sigmoid, training_rows
+from turnstile.llm.texts import flat_bytes
 
 #: Lengths of n-grams in UTF-8 bytes, and bits of their hashes.
 SIZES, BITS = (4, 6), 20
@@ -106,12 +105,5 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS
     text without known n-grams.  ``docs`` keeps its rows and its
     columns, but for an earlier ``toxicity``.
     """
-    docs = docs.drop("toxicity")
     model = fit(*training_rows(docs, labels, "toxic", per_class))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            scores = [model.score(part["text"]) for part in slices(iter([whole.select(["text"])]))]
-            yield whole.append_column("toxicity", pa.array(np.concatenate(scores) if scores else []))
-
-    return docs.mapInArrow(score, docs.withColumn("toxicity", F.lit(0.0)).schema)
+    return docs.withColumn("toxicity", scored(F.col("text"), model.score))
