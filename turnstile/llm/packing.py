@@ -103,17 +103,19 @@ def place_lengths(histogram: dict[int, int], capacity: int) -> list[Placement]:
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``.
 
-    Other columns stay.  The pieces are written to the checkpoint folder once,
+    Other columns stay, but for earlier ones of these two names.  The pieces are written to the checkpoint folder once,
     since their lengths are counted before they are placed; reduce wide columns
     before.  Ties and repeated rows take any of the places of their length.
     """
     spark = pieces.sparkSession
     ensure_checkpoint_dir(spark)
-    pieces = pieces.checkpoint()
+    pieces = pieces.drop("sequence_id", "offset").checkpoint()
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     # Frequent lengths are ranked in more groups, so none gathers in one task.
     groups = spark.createDataFrame([(n, 1 + count // RANKED_TOGETHER) for n, count in histogram.items()], "length long, groups long")
-    rows = pieces.join(F.broadcast(groups), "length").withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), "groups")).drop("groups")
+    # Whole pieces travel in one column, so none of theirs meets a name that is used here.
+    rows = pieces.select("doc_id", "start", "length", F.struct(*[F.col(f"`{c}`") for c in pieces.columns]).alias("piece"))
+    rows = rows.join(F.broadcast(groups), "length").withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), "groups")).drop("groups")
 
     sizes = rows.groupBy("length", "group").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
@@ -132,5 +134,5 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         ranked.join(placements, within)
         .withColumn("sequence_id", F.col("sequence") + F.floor(turn / F.col("each")))
         .withColumn("offset", F.col("place") + turn % F.col("each") * F.col("length"))
-        .select(*pieces.columns, "sequence_id", "offset")
+        .select("piece.*", "sequence_id", "offset")
     )
