@@ -32,8 +32,14 @@ ROWS = {
     ),
     "fact_purchases": (("purchase_id", "visit_id", "amount_cents"), [(100, 10, "1,500"), (101, 10, "n/a"), (102, 11, "$250"), (103, 77, "900")]),
     "fact_ride_events": (
-        ("ride_event_id", "visit_id", "attraction_id", "wait_minutes", "satisfaction_rating", "photo_purchase"),
-        [(200, 10, 1, None, 5, "Y"), (201, 10, 2, 15, 3, "yes"), (202, 11, 3, 16, None, None), (203, 12, 9, 46, 1, "n"), (204, 13, 3, -1, 4, "")],
+        ("ride_event_id", "visit_id", "attraction_id", "wait_minutes", "satisfaction_rating", "photo_purchase", "ride_time"),
+        [
+            (200, 10, 1, None, 5, "Y", "10:05"),
+            (201, 10, 2, 15, 3, "yes", "10:59:01"),
+            (202, 11, 3, 16, None, None, "11:00"),
+            (203, 12, 9, 46, 1, "n", "12:00"),
+            (204, 13, 3, -1, 4, "", "9:15"),
+        ],
     ),
 }
 
@@ -109,6 +115,16 @@ EXPECTED = {
         ("attraction_name_clean", "category", "average_rating"),
         [("SKY LOOP", "Thrill", 5.0), ("LOG RUN", "Water", 4.0), ("SKY LOOP", "Family", 3.0), (None, None, 1.0)],
     ),
+    "attraction_ratings": (("attraction_name_clean", "satisfaction_rating"), [("SKY LOOP", 5), ("SKY LOOP", 3), (None, 1), ("LOG RUN", 4)]),
+    "attraction_performance": (
+        ("attraction_id", "ride_count", "rated_count", "average_rating", "average_wait", "photo_share", "long_wait_share"),
+        [(1, 2, 2, 4.0, 7.5, 0.5, 0.0), (3, 2, 1, 4.0, 7.5, 0.0, 0.0)],
+    ),
+    "hourly_ride_load": (("attraction_id", "hour", "ride_count", "average_wait"), [(1, 10, 2, 7.5), (3, 11, 1, 16.0)]),
+    "wait_bucket_photo_uptake": (
+        ("attraction_id", "wait_bucket", "rides", "photo_purchases", "photo_share"),
+        [(1, "No Wait", 1, 1, 1.0), (1, "Short Wait", 1, 0, 0.0), (3, "Medium Wait", 1, 0, 0.0), (3, "Unknown", 1, 0, 0.0), (None, "Very Long Wait", 1, 0, 0.0)],
+    ),
     "party_size_by_day": (("day_name", "average_party_size"), [("Tuesday", 1.0), ("Wednesday", 2.5), ("Saturday", 4.0), ("Tuesday", 2.0)]),
     "daily_performance": (
         ("day_revenue", "previous_day_revenue", "running_total"),

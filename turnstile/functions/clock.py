@@ -33,3 +33,13 @@ def clock_hour(text: Column) -> Column:
     """Hour of day when ``text`` starts with two ASCII digits 00-23 and ``:``."""
     hour = F.substring(text, 1, 2).try_cast("int")
     return F.when(text.rlike(r"\A([01][0-9]|2[0-3]):"), hour)
+
+
+def minute_of_day(text: Column) -> Column:
+    """Minutes after midnight when ``text`` starts with a time of day, ``H:MM`` or ``HH:MM``; else NULL.
+
+    What follows the minutes is ignored, so ``18:35 PM`` is 18:35.
+    """
+    time = r"\A([01]?[0-9]|2[0-3]):([0-5][0-9])"
+    part = lambda group: F.regexp_extract(text, time, group).try_cast("int")
+    return part(1) * 60 + part(2)

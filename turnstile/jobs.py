@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.plans import audits, calendar, catalog, cleaning, customers, explore, features, kpis, reports, rides
+from turnstile.plans import audits, calendar, catalog, cleaning, customers, drivers, explore, features, kpis, marketing, operations, outlook, profile, reports, rides
 from turnstile.operators.merge import latest_per_key
 from turnstile.session import new_run_folder
 from turnstile.sources import star as star_source
@@ -481,3 +481,42 @@ def incremental_refresh(spark: SparkSession, source_dir: str, steps: int = 3, ou
             refresh.refresh_once(spark, source_dir, target, until=F.timestamp_micros(F.lit(end)))
     refresh.refresh_once(spark, source_dir, target)
     return refresh.refresh_status(spark, target)
+
+
+# Operations, drivers and outlook
+
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.column_profile(read_star(spark, source_dir).by_name())
+
+
+def park_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.park_occupancy(read_table(spark, source_dir, "fact_visits"))
+
+
+def ride_downtime(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.ride_downtime(_events(spark, source_dir), _attraction_clean(spark, source_dir), read_table(spark, source_dir, "fact_visits"))
+
+
+def satisfaction_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return drivers.satisfaction_drivers(_events(spark, source_dir), _attraction_clean(spark, source_dir), read_table(spark, source_dir, "fact_visits"))
+
+
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return drivers.revenue_change_drivers(_visits_clean(spark, source_dir))
+
+
+def item_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marketing.item_affinity(read_table(spark, source_dir, "fact_purchases"), read_table(spark, source_dir, "fact_visits"))
+
+
+def promo_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marketing.promo_uplift(_visits_clean(spark, source_dir), _purchases_clean(spark, source_dir))
+
+
+def visit_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outlook.visit_forecast(read_table(spark, source_dir, "fact_visits"))
+
+
+def guest_return_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outlook.guest_return_scores(read_table(spark, source_dir, "fact_visits"), read_table(spark, source_dir, "dim_guest"))

@@ -43,20 +43,38 @@ def daily_revenue(visits_clean: DataFrame) -> DataFrame:
 def daily_performance(visits_clean: DataFrame) -> DataFrame:
     """Daily revenue with the previous row's revenue and a running total.
 
-    The window runs over the per-date aggregate, one row per distinct date
-    string, which the calendar bounds to a few thousand rows at any data size;
-    the facts themselves are reduced map-side before it.
+    Dates are text and may carry a time of day, so there can be far more of them
+    than days.  Rows are therefore ordered within the day that their first ten
+    characters name, and only one row per day is ordered across days.
     """
-    per_day = daily_revenue_cents(visits_clean)
-    ordered = Window.orderBy(F.col("visit_date").asc_nulls_first())
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_day.select(
-        "visit_date",
-        "day_name",
-        money.to_dollars(F.coalesce(F.col("day_cents"), F.lit(0))).alias("day_revenue"),
-        money.to_dollars(F.coalesce(F.lag("day_cents").over(ordered), F.lit(0))).alias("previous_day_revenue"),
-        money.to_dollars(F.sum("day_cents").over(running)).alias("running_total"),
-    ).orderBy(F.col("visit_date").asc_nulls_first())
+    day = F.substring("visit_date", 1, 10).alias("day")
+    rows = daily_revenue_cents(visits_clean).select("*", day)
+    days = rows.groupBy("day").agg(
+        F.max_by("day_cents", F.coalesce("visit_date", F.lit(""))).alias("last"), F.sum("day_cents").alias("total")
+    )
+    across = Window.orderBy(F.col("day").asc_nulls_first())
+    earlier = days.select(
+        F.col("day").alias("this_day"),
+        F.lag("last").over(across).alias("last_before"),
+        F.sum("total").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("total_before"),
+    )
+    inside = Window.partitionBy("day").orderBy("visit_date")
+    running = F.sum("day_cents").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumns({"running": running, "previous": F.lag("day_cents").over(inside), "place": F.row_number().over(inside)})
+    none = F.lit(0)
+    previous = F.when(F.col("place") == 1, F.col("last_before")).otherwise(F.col("previous"))
+    total = F.when(F.coalesce("total_before", "running").isNotNull(), F.coalesce("total_before", none) + F.coalesce("running", none))
+    return (
+        rows.join(earlier, F.col("day").eqNullSafe(F.col("this_day")))
+        .select(
+            "visit_date",
+            "day_name",
+            money.to_dollars(F.coalesce("day_cents", none)).alias("day_revenue"),
+            money.to_dollars(F.coalesce(previous, none)).alias("previous_day_revenue"),
+            money.to_dollars(total).alias("running_total"),
+        )
+        .orderBy(F.col("visit_date").asc_nulls_first())
+    )
 
 
 def guest_rfm_cents(visits_clean: DataFrame, guests_clean: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
