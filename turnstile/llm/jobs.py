@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import byte_pair, jaccard_join, merkle, packing, personal_data, quality, token_counts, token_files, toxicity, vector_search
+from turnstile.llm import best_fit, byte_pair, jaccard_join, merkle, packing, personal_data, quality, source_divergence, token_counts, token_files, toxicity, vector_search
 from turnstile.llm.labelled import held_out
 from turnstile.llm.texts import Finish
 from turnstile.llm.workers import share_package
@@ -63,18 +63,31 @@ def byte_pair_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2,048 tokens."""
-    return packed(_table(spark, source_dir, "documents"))
+    docs = _table(spark, source_dir, "documents")
+    return packing.pack(packing.cut_documents(docs, _tokenizer("word_bpe_49k.json"), finish=_piece_checksums()))
 
 
-def packed(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum of its ids."""
+def _piece_checksums() -> Finish:
+    """A checksum in place of each piece's ids."""
 
     def checksums(batch: pa.RecordBatch) -> pa.RecordBatch:
         crc = pa.array([zlib.crc32(x) for x in _packed_lists(batch["ids"])], pa.int64())
         return pa.record_batch({name: batch[name] for name in ("doc_id", "start", "length")} | {"ids_crc32": crc, "doc_tokens": batch["doc_tokens"]})
 
-    finish = Finish(checksums, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
-    return packing.pack(packing.cut_documents(docs, _tokenizer("word_bpe_49k.json"), finish=finish))
+    return Finish(checksums, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+
+
+def best_fit_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pack all documents into as few sequences of at most 1,024 tokens as best fit finds, cutting only longer ones."""
+    docs, size = _table(spark, source_dir, "documents"), 1024
+    pieces = packing.cut_documents(docs, _tokenizer("byte_bpe_50k.json"), size, end_id=2, finish=_piece_checksums(), short_first=True)
+    placed = best_fit.pack_best_fit(pieces, size)
+    return placed.select("doc_id", F.ceil(F.col("start") / size).cast("int").alias("piece"), "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def divergent_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and which words set each apart."""
+    return source_divergence.source_divergence(_table(spark, source_dir, "documents"))
 
 
 def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ of the same length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
 from typing import NamedTuple
 
@@ -29,11 +29,12 @@ RANKED_TOGETHER = 500
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids array<int>"
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1, finish: Finish | None = None) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1, finish: Finish | None = None, short_first: bool = False) -> DataFrame:
     """Token ids of ``docs`` (doc_id, text) in pieces of at most ``capacity``: see ``PIECES``.
 
     Each document's ids end with ``end_id``; null and empty texts have that id
-    alone.  Repeated rows stay; other columns are ignored.  ``finish`` may
+    alone.  Of a document's pieces only the last is shorter than ``capacity``,
+    or the first with ``short_first``.  Repeated rows stay; other columns are ignored.  ``finish`` may
     reduce the pieces' columns while they are still in the task that made them.
     """
 
@@ -47,7 +48,10 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
             count = -(-tokens // capacity)
             doc = np.repeat(np.arange(len(tokens)), count)
             start = (np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)) * capacity
-            length = np.minimum(capacity, tokens[doc] - start)
+            if short_first:
+                start -= (count * capacity - tokens)[doc]
+            length = np.minimum(start + capacity, tokens[doc]) - np.maximum(start, 0)
+            start = np.maximum(start, 0)
             done = pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(pa.array(doc)),
@@ -100,7 +104,7 @@ def place_lengths(histogram: dict[int, int], capacity: int) -> list[Placement]:
     return placements
 
 
-def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, plan: Callable[[dict[int, int], int], list[Placement]] = place_lengths) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``.
 
     Other columns stay, but for earlier ones of these two names.  The pieces are written to the checkpoint folder once,
@@ -126,7 +130,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     # The capacity bounds this table and the one above, so they are small for any corpus.
     placements = F.broadcast(
-        spark.createDataFrame(place_lengths(histogram, capacity), "placed_length long, first long, last long, each long, sequence long, place long")
+        spark.createDataFrame(plan(histogram, capacity), "placed_length long, first long, last long, each long, sequence long, place long")
     )
     within = (F.col("length") == F.col("placed_length")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("last"))
     turn = F.col("rank") - F.col("first")
