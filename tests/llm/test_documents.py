@@ -78,6 +78,36 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert found[0]["masked"] == "[IBAN] Thanks" and found[3]["masked"] == "[IBAN] 2024 was"
 
 
+def test_words_before_a_number_decide(spark):
+    texts = ["Account no. 12345678, thanks", "Order no. 12345678, thanks", "konto: 123456789012 and 87654321", "account 12345678.50", "account 1234567890123"]
+    rows = with_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[(s["value"], s["score"]) for s in r["personal_data"]] for r in rows] == [[("12345678", 0.7)], [], [("123456789012", 0.7)], [], []]
+
+
+def test_base_kinds_equal_plain_patterns(spark):
+    """Made-up scraps of addresses and numbers, joined at random."""
+    dice = random.Random(9)
+    scraps = ["a.b@c.de", "@", ".", "10.0.0.1", "999.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (017) 555-7713", "+", "é", " ", " ", "x", "7", "account "]
+    texts = ["".join(dice.choice(scraps) for _ in range(dice.randint(0, 600 if i < 20 else 12))) for i in range(400)]
+    digits = lambda m: [int(c) for c in m if c.isdigit()]
+    luhn = lambda d: sum(x if i % 2 == 0 else sum(divmod(2 * x, 10)) for i, x in enumerate(reversed(d))) % 10 == 0
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
+    }
+    rows = with_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in rows:
+        expected = [(kind, *m.span()) for kind, (pattern, valid) in kinds.items() for m in re.finditer(pattern, r["text"]) if valid(m[0])]
+        assert [(s["kind"], s["start"], s["end"]) for s in r["personal_data"] if s["kind"] in kinds] == expected
+
+
+def test_very_many_matches_in_one_text(spark):
+    rows = with_personal_data(spark.createDataFrame([(1, "a@b.cd " * 100_000)], "doc_id long, text string")).collect()
+    assert [(s["start"], s["end"]) for s in rows[0]["personal_data"]] == [(7 * i, 7 * i + 6) for i in range(100_000)]
+
+
 def test_fingerprints_compare_texts(spark):
     texts = ["One. Two. Three.\nFour.", "One. Two. Three.\nFour.", "One. Two. Three.\nFive.", "Other words.", None, ""]
     prints = merkle.with_fingerprint(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "text", "print")

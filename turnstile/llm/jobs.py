@@ -142,6 +142,7 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
         *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base],
         F.sha2(written(of(*base)), 256).alias("base_sha256"),
         written(spans).alias("spans"),
+        spans["score"].alias("scores"),
     )
 
 

@@ -2,7 +2,7 @@
 
 Regular expressions propose spans, validators (number ranges, digit counts, the
 Luhn and mod-97 checksums) confirm them, and words that stand just before a span
-raise its score.  Everything runs inside the JVM.
+raise its score, on which it depends whether plain account numbers count.  Everything runs inside the JVM.
 
 Repetitions in the patterns are possessive and begin only where a run begins:
 they match the same spans as plain ones, without backtracking or deep recursion
@@ -11,6 +11,7 @@ on texts that hold very long runs of digits or letters.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -58,10 +59,16 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", "ip|address|host|server", 0.6),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", "", "card|visa|credit|payment", 0.8),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", "phone|tel|call|mobile|fax", 0.7),
+    # Eight to twelve digits alone may be anything; a word before them must say that they are an account number.
+    Kind("account", r"(?<![A-Za-z0-9+.,-])[0-9]{8,12}+(?![A-Za-z0-9]|[.,-][0-9])", "", r"account|acct|konto|compte|cuenta", 0.3),
     Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", "", "iban|account|bank|transfer", 0.9),
 )
-#: Code points before a span in which context words count, and what they add to its score.
-CONTEXT_CHARS, CONTEXT_SCORE = 40, 0.1
+#: Code points before a span, back to the last match of its kind, in which context words count, and what they add to its score.
+CONTEXT_CHARS, CONTEXT_SCORE = 40, 0.4
+#: The score from which a span counts.  Only plain account numbers start below it.
+LEAST_SCORE = 0.5
+#: Matches in one text that are added up at a time.
+BLOCK = 256
 
 
 def _mod_97(iban: Column) -> Column:
@@ -84,34 +91,46 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(kind: Kind, text: Column, found: Column) -> Column:
-    """Spans of the matches that are valid.  The texts between the matches tell where each begins."""
-    between = F.split(text, kind.pattern, -1)
-    walk = F.aggregate(
-        F.arrays_zip(F.transform(between, F.length).alias("gap"), found.alias("value")),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans")),
-        lambda state, x: F.struct(
-            (state["at"] + x["gap"] + F.coalesce(F.length(x["value"]), F.lit(0))).alias("at"),
-            F.when(x["value"].isNull(), state["spans"])
-            .otherwise(
-                F.array_append(
-                    state["spans"],
-                    F.struct(
-                        (state["at"] + x["gap"]).alias("start"), (state["at"] + x["gap"] + F.length(x["value"])).alias("end"), x["value"].alias("value")
-                    ),
-                )
-            )
-            .alias("spans"),
-        ),
-    )
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
 
-    def scored(span: Column) -> Column:
-        start = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.lower(F.substring(text, start + 1, span["start"] - start))
-        score = F.lit(kind.score) + F.when(before.rlike(rf"\b(?:{kind.context})"), CONTEXT_SCORE).otherwise(0.0)
-        return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"), span["value"].alias("value"), score.alias("score"))
+def _before(sizes: Column) -> Column:
+    """The sum of all elements before each one.
+
+    Appending to an array copies it, so sums are built in blocks, which keeps
+    the work on very many matches in one text close to linear.
+    """
 
-    return F.transform(F.filter(walk["spans"], lambda span: _valid(kind.name, span["value"])), scored)
+    def sums(values: Column, first: Column) -> Column:
+        none = F.struct(first.alias("sum"), F.array().cast("array<int>").alias("sums"))
+        step = lambda done, x: F.struct((done["sum"] + x).alias("sum"), F.array_append(done["sums"], done["sum"]).alias("sums"))
+        return F.aggregate(values, none, step)["sums"]
+
+    total = lambda block: F.aggregate(block, F.lit(0), lambda sum_, x: sum_ + x)
+    last = F.floor((F.size(sizes) - 1) / BLOCK).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(sizes, i * BLOCK + 1, F.lit(BLOCK)))
+    return _with(blocks, lambda parts: F.flatten(F.zip_with(parts, sums(F.transform(parts, total), F.lit(0)), sums)))
+
+
+def _spans(kind: Kind, text: Column, found: Column) -> Column:
+    """Spans of the matches that count.  The texts between the matches tell where each begins, and hold the words before it."""
+
+    def part(gap: Column, value: Column) -> Column:
+        return F.struct(F.length(gap).alias("gap"), F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS).alias("context"), value.alias("value"))
+
+    def span(part: Column, at: Column) -> Column:
+        start = at + part["gap"]
+        known = F.lower(part["context"]).rlike(rf"\b(?:{kind.context})")
+        score = F.when(known, min(1.0, kind.score + CONTEXT_SCORE)).otherwise(kind.score)
+        return F.struct(
+            F.lit(kind.name).alias("kind"), start.alias("start"), (start + F.length(part["value"])).alias("end"), part["value"].alias("value"), score.alias("score")
+        )
+
+    sizes = lambda parts: F.transform(parts, lambda p: p["gap"] + F.coalesce(F.length(p["value"]), F.lit(0)))
+    spans = _with(F.zip_with(F.split(text, kind.pattern, -1), found, part), lambda parts: _with(sizes(parts), lambda n: F.zip_with(parts, _before(n), span)))
+    return F.filter(spans, lambda s: s["value"].isNotNull() & (s["score"] >= LEAST_SCORE) & _valid(kind.name, s["value"]))
 
 
 def with_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
