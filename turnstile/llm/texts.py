@@ -7,6 +7,7 @@ bytes, ``pieces`` cuts texts at white space and finds the distinct pieces, and
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -34,6 +35,20 @@ class Finish(NamedTuple):
     schema: str
 
 
+_malloc_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Give memory that is no longer used back to the machine.
+
+    Spark keeps its Python workers for later tasks, beside which other workers and
+    the executor need room; allocators would keep what the largest slice took.
+    """
+    pa.default_memory_pool().release_unused()
+    if _malloc_trim:
+        _malloc_trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by rows into parts of about ``limit`` text bytes; nulls in ``column`` become ''."""
     for batch in batches:
@@ -47,6 +62,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
         for lo, hi in zip(cuts, cuts[1:]):
             if hi > lo:
                 yield batch.slice(lo, hi - lo)
+        del batch, texts
+        release_memory()
 
 
 def pieces(texts: pa.StringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
