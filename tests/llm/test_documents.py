@@ -159,6 +159,23 @@ def test_top_k_equals_brute_force(spark):
         assert sorted((r["rank"], r["vec_id"], r["score"]) for r in found if r["query_id"] == q) == [(n, i, -s) for n, (s, i) in enumerate(scores, 1)]
 
 
+def test_top_k_over_several_tiles(spark, monkeypatch):
+    """Small tiles, vectors of two lengths and an empty one, and two queries that share an id."""
+    monkeypatch.setattr(vector_search, "TILE_QUERIES", 5)
+    monkeypatch.setattr(vector_search, "STEP", 40)
+    vectors = [(i, v[: 6 - i % 2]) for i, v in enumerate(np.random.default_rng(2).integers(-3, 4, (300, 6)).tolist())]
+    rows = [*vectors, (900, [])]
+    queries = [*vectors[::20], (40, [1, 1, 1, 1, 1, 1]), (901, [])]
+    schema = "vec_id long, vector array<long>"
+    found = vector_search.top_k(spark.createDataFrame(queries, schema), spark.createDataFrame(rows, schema), 4)
+    expected = []
+    for query_id, query in queries:
+        scores = sorted((-sum(a * b for a, b in zip(query, v)), i) for i, v in rows if i != query_id and len(v) == len(query))[:4]
+        expected += [(query_id, n, i, -s) for n, (s, i) in enumerate(scores, 1)]
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+    assert vector_search.top_k(spark.createDataFrame([], schema), spark.createDataFrame(rows, schema)).count() == 0
+
+
 def test_unusable_vectors_are_null(spark):
     rows = spark.createDataFrame([([0.5, -0.001],), ([None, 1.0],), ([float("nan")],), ([float("inf")],), (None,)], "v array<float>")
     assert [r[0] for r in rows.select(vector_search.quantised(F.col("v"))).collect()] == [[128, -1], None, None, None, None]

@@ -1,9 +1,10 @@
 """Exact top-k search by integer inner product.
 
-Queries and candidates are packed into blocks, and every query block meets every
-candidate block once.  Inside a pair of blocks the search goes term by term: each
-component of the queries that is not zero scatters its weighted postings into a
-dense array of scores.  The best of each block are kept and merged per query.
+Queries and rows are dealt to a grid of tiles, so that every query meets every row
+in one of them.  A tile holds its queries and lets its rows stream past.  The
+search goes term by term: each component of a query that is not zero scatters its
+weighted postings into a dense array of scores.  The best of each tile are merged
+per query.
 """
 
 from __future__ import annotations
@@ -15,7 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_BLOCK, ROW_BLOCK = 512, 4096
+#: Queries that one tile holds in memory; each row is sent once for every so many queries.
+TILE_QUERIES = 16384
+#: Tiles that one query is sent to at most, however many rows there are.
+TILES_PER_QUERY = 64
+#: Rows that are scored at a time.
+STEP = 4096
 
 
 def quantised(vector: Column, scale: int = 256) -> Column:
@@ -25,14 +31,6 @@ def quantised(vector: Column, scale: int = 256) -> Column:
     return F.when(usable, F.transform(x, lambda v: F.floor(v * scale)))
 
 
-def _blocks(rows: DataFrame, size: int, total: int, name: str) -> DataFrame:
-    """Rows (vec_id, vector) packed into about ``total / size`` rows of ids and vectors."""
-    count = max(1, -(-total // size))
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(count))
-    packed = rows.groupBy(block.alias(f"{name}_block")).agg(F.collect_list(F.struct("vec_id", "vector")).alias(f"{name}_rows"))
-    return packed.select(f"{name}_block", F.col(f"{name}_rows.vec_id").alias(f"{name}_ids"), F.col(f"{name}_rows.vector").alias(f"{name}_vectors"))
-
-
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Places of the k highest scores, ties to smaller ids."""
     if len(scores) > k:
@@ -43,40 +41,83 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return near[np.lexsort((ids[near], -scores[near]))][:k]
 
 
+class _Tile:
+    """The queries of one tile and the best rows that each has met."""
+
+    def __init__(self, k: int):
+        self.k = k
+        self.queries: dict[int, list[tuple[int, int, np.ndarray]]] = {}
+        self.best: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+
+    def ask(self, ids: np.ndarray, prints: np.ndarray, vectors: np.ndarray) -> None:
+        self.queries.setdefault(vectors.shape[1], []).extend(zip(ids.tolist(), prints.tolist(), vectors.copy()))
+
+    def meet(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        postings = np.ascontiguousarray(vectors.T)
+        for query_id, print_, weights in self.queries.get(vectors.shape[1], []):
+            scores = np.zeros(len(ids), np.int64)
+            for term in np.flatnonzero(weights):
+                scores += weights[term] * postings[term]
+            others = np.flatnonzero(ids != query_id)
+            near = others[_best(scores[others], ids[others], self.k)]
+            near_ids, near_scores = ids[near], scores[near]
+            if (query_id, print_) in self.best:
+                known_ids, known_scores = self.best[query_id, print_]
+                near_ids, near_scores = np.concatenate([known_ids, near_ids]), np.concatenate([known_scores, near_scores])
+                near = _best(near_scores, near_ids, self.k)
+                near_ids, near_scores = near_ids[near], near_scores[near]
+            self.best[query_id, print_] = near_ids, near_scores
+
+    def found(self) -> Iterator[pa.RecordBatch]:
+        if self.best:
+            times = [len(ids) for ids, _ in self.best.values()]
+            asked = np.repeat(np.array(list(self.best), np.int64), times, axis=0)
+            ids, scores = (np.concatenate(column) for column in zip(*self.best.values()))
+            columns = (np.ascontiguousarray(asked[:, 0]), np.ascontiguousarray(asked[:, 1]), ids, scores)
+            yield pa.record_batch([pa.array(c) for c in columns], names=["query_id", "print", "vec_id", "score"])
+
+
 def top_k(queries: DataFrame, rows: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` rows with the highest inner product for each query: query_id, rank (from 1), vec_id, score.
 
     Both sides have ``vec_id`` and ``vector`` (array<bigint>); NULL ids or vectors
     take no part, and pairs of unequal length do not match.  A query never finds
-    its own id.  Rows repeated in full count once.  Ties go to the smaller id.
+    its own id.  Rows repeated in full count once.  Queries that share an id but
+    not the vector are ranked each on its own.  Ties go to the smaller id.
     """
-    queries = queries.select("vec_id", "vector").dropna().distinct()
-    rows = rows.select("vec_id", "vector").dropna().distinct()
-    n_queries, n_rows = queries.count(), rows.count()
-    row_blocks = max(1, -(-n_rows // ROW_BLOCK))
-    left = _blocks(queries, QUERY_BLOCK, n_queries, "query").withColumn("row_block", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1)).cast("array<long>")))
-    pairs = left.join(_blocks(rows, ROW_BLOCK, n_rows, "row"), "row_block").select("query_ids", "query_vectors", "row_ids", "row_vectors")
+    vector_print = F.xxhash64("vector").alias("print")
+    queries = queries.select("vec_id", "vector").dropna().distinct().select("vec_id", "vector", vector_print)
+    rows = rows.select("vec_id", "vector").dropna().distinct().select("vec_id", "vector", vector_print)
+    down = max(1, -(-queries.count() // TILE_QUERIES))
+    across = min(TILES_PER_QUERY, max(1, -(-rows.count() // STEP)))
+    dealt = lambda groups: F.pmod(F.xxhash64("vec_id", "print"), F.lit(groups))
+    each = lambda groups: F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+    asked = queries.select("*", dealt(down).alias("down"), each(across).alias("across"), F.lit(0).alias("side"))
+    met = rows.select("*", dealt(across).alias("across"), each(down).alias("down"), F.lit(1).alias("side"))
+    columns = [(F.col("down") * across + F.col("across")).cast("int").alias("tile"), "side", "vec_id", "print", "vector"]
+    tiles = asked.select(columns).unionByName(met.select(columns)).repartitionById(down * across, F.col("tile"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, tile = None, _Tile(k)
         for batch in batches:
-            for at in range(batch.num_rows):
-                asked, q, found, r = (batch.column(i)[at].values for i in range(4))
-                widths = [np.diff(v.offsets.to_numpy()) for v in (q, r)]
-                for width in np.intersect1d(*widths):
-                    own, other = (np.flatnonzero(w == width) for w in widths)
-                    query, row = (v.take(pa.array(some)).flatten().to_numpy().reshape(-1, width) for v, some in ((q, own), (r, other)))
-                    query_ids, row_ids = asked.to_numpy()[own], found.to_numpy()[other]
-                    postings = np.ascontiguousarray(row.T)
-                    out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-                    for query_id, weights in zip(query_ids, query):
-                        scores = np.zeros(len(row_ids), np.int64)
-                        for term in np.flatnonzero(weights):
-                            scores += weights[term] * postings[term]
-                        others = np.flatnonzero(row_ids != query_id)
-                        best = others[_best(scores[others], row_ids[others], k)]
-                        out.append((np.full(len(best), query_id), row_ids[best], scores[best]))
-                    yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], names=["query_id", "vec_id", "score"])
-
-    found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+            at = batch["tile"].to_numpy().astype(np.int64) * 2 + batch["side"].to_numpy()
+            cuts = np.flatnonzero(np.diff(at)) + 1
+            for lo, hi in zip([0, *cuts], [*cuts, len(at)]):
+                if at[lo] // 2 != number:
+                    yield from tile.found()
+                    number, tile = at[lo] // 2, _Tile(k)
+                for start in range(lo, hi, STEP):
+                    part = batch.slice(start, min(STEP, hi - start))
+                    widths = part["vector"].value_lengths().to_numpy()
+                    for width in np.unique(widths):
+                        some = part.filter(pa.array(widths == width))
+                        vectors = some["vector"].flatten().to_numpy().reshape(some.num_rows, width)
+                        if at[lo] % 2:
+                            tile.meet(some["vec_id"].to_numpy(), vectors)
+                        else:
+                            tile.ask(some["vec_id"].to_numpy(), some["print"].to_numpy(), vectors)
+        yield from tile.found()
+
+    found = tiles.sortWithinPartitions("tile", "side").mapInArrow(search, "query_id long, print long, vec_id long, score long")
+    order = Window.partitionBy("query_id", "print").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
