@@ -4,7 +4,7 @@ The global order of shingles is cut into vertical fragments.  A fragment holds
 every document's shingles of one hash range, so it can tell alone which of them
 occur in a single text and how often the others do.  Only texts that share enough
 shingles with others go on.  Candidate pairs come from the rarest shingles of
-each text; their overlaps are counted fragment by fragment and summed per pair.
+each text, and each pair is then compared in full.
 
 Texts with equal sets are one class from the start.  In a large group of near
 copies most pairs need no check: texts are first compared with a few of those that
@@ -31,7 +31,7 @@ FRAGMENT_BYTES = 8 << 20
 #: Texts of one slice from which a shingle counts as common everywhere; its rows are spread and not gathered.
 COMMON = 64
 _COMMON_RANK = 2**31 - 1
-#: Hash ranges in which the overlaps of candidate pairs are counted apart.
+#: Parts into which two sets are cut to be compared.
 PARTS = 4
 #: Members that stand for a whole group in the first turn.
 HUBS = 8
@@ -165,21 +165,14 @@ def _may_link(a: str, b: str) -> Column:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose similarity is 0.75 or more.
-
-    Each fragment counts its own part of a pair's overlap, in a row of its own;
-    the parts are then summed per pair.  No row holds two whole sets.
-    """
-
-    def within(part: int) -> Column:
-        return F.filter("grams", lambda gram: F.pmod(F.shiftright(gram, 62), F.lit(PARTS)) == part)
-
-    cut = sets.select("set", "size", F.posexplode(F.array(*map(within, range(PARTS)))).alias("part", "grams")).where(F.size("grams") > 0)
-    left, right = (cut.select(F.col("set").alias(side), "part", F.col("size").alias(f"size_{side}"), F.col("grams").alias(f"grams_{side}")) for side in "ab")
-    overlap = F.size(F.array_intersect("grams_a", "grams_b"))
-    partial = pairs.join(left, "a").join(right, ["b", "part"]).select("a", "b", "size_a", "size_b", overlap.alias("overlap"))
-    summed = partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum("overlap").alias("shared"))
-    return summed.where(100 * F.col("shared") >= 75 * (F.col("size_a") + F.col("size_b") - F.col("shared"))).select("a", "b")
+    """Those of ``pairs`` (a, b) whose similarity is 0.75 or more; the short parts of two sets are compared one by one."""
+    part = lambda p: F.filter("grams", lambda g: F.pmod(F.shiftright(g, 20), F.lit(PARTS)) == p)
+    cut = sets.select("set", "size", F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), part).alias("parts"))
+    left, right = (cut.select(F.col("set").alias(side), F.col("size").alias(f"size_{side}"), F.col("parts").alias(f"parts_{side}")) for side in "ab")
+    partial = F.zip_with("parts_a", "parts_b", lambda x, y: F.size(F.array_intersect(x, y)))
+    shared = F.aggregate(partial, F.lit(0), lambda total, n: total + n)
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "size_a", "size_b", shared.alias("shared"))
+    return both.where(100 * F.col("shared") >= 75 * (F.col("size_a") + F.col("size_b") - F.col("shared"))).select("a", "b")
 
 
 def _components_of_sets(sets: DataFrame) -> DataFrame:
