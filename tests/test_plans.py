@@ -1,6 +1,7 @@
 """Plan checks over every batch job: the shapes that do not survive large data.
 
-- no Python UDF of any kind (row-at-a-time or Arrow), so all work stays in the JVM;
+- no Python UDF of any kind (row-at-a-time or Arrow), so all work stays in the JVM, except
+  where exact arithmetic on per-date totals needs one;
 - no cartesian product or nested-loop join, whose cost is the product of its inputs;
 - no window without a partition key, which sends every row to one task, except
   where it runs over a per-date aggregate (a few thousand rows at any size).
@@ -18,6 +19,8 @@ from turnstile import jobs
 WRITERS = {"build_warehouse", "incremental_refresh"}
 # Jobs whose unpartitioned window runs over one row per visit date.
 PER_DATE_WINDOWS = {"daily_performance"}
+# Jobs with a Python step over one row per attraction and date.
+PER_DATE_PYTHON = {"satisfaction_shifts"}
 
 BATCH_JOBS = sorted(
     name
@@ -28,7 +31,7 @@ BATCH_JOBS = sorted(
     and name not in WRITERS
 )
 
-FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct", "BroadcastNestedLoopJoin")
+FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "FlatMapGroupsInArrow", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 def _has_unpartitioned_window(plan: str) -> bool:
@@ -55,6 +58,8 @@ def _plan(df) -> str:
 def test_plan_has_no_unscalable_operator(spark, sf_small, name):
     plan = _plan(getattr(jobs, name)(spark, sf_small))
     for op in FORBIDDEN:
+        if op == "FlatMapGroupsInArrow" and name in PER_DATE_PYTHON:
+            continue
         assert op not in plan, f"{name} plans {op}"
     if name not in PER_DATE_WINDOWS:
         assert not _has_unpartitioned_window(plan), f"{name} has a window without a partition key"

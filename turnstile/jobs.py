@@ -15,11 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.plans import audits, calendar, catalog, cleaning, customers, drivers, explore, features, kpis, marketing, operations, outlook, profile, reports, rides
+from turnstile.plans import audits, calendar, catalog, cleaning, crowds, customers, drivers, explore, features, kpis, marketing, operations, outlook, profile, reports, rides
 from turnstile.operators.merge import latest_per_key
 from turnstile.session import new_run_folder
 from turnstile.sources import star as star_source
 from turnstile.sources.star import read_star, read_table
+from turnstile.sources.trusted import split_facts
 from turnstile.sources.warehouse import build_warehouse as _build_warehouse
 from turnstile.streaming import jobs as stream_jobs
 from turnstile.streaming import refresh
@@ -520,3 +521,31 @@ def visit_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def guest_return_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return outlook.guest_return_scores(read_table(spark, source_dir, "fact_visits"), read_table(spark, source_dir, "dim_guest"))
+
+
+# Crowds, and what to trust
+
+
+def trusted_facts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write trusted and quarantined fact rows to ``output_dir``, by default a new folder under the shared one."""
+    return split_facts(read_star(spark, source_dir), output_dir or new_run_folder(spark, "trusted"))
+
+
+def _rides_and_visits(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return _events(spark, d), _attraction_clean(spark, d), read_table(spark, d, "fact_visits")
+
+
+def attraction_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return crowds.attraction_flow(*_rides_and_visits(spark, source_dir))
+
+
+def wait_report_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return crowds.wait_report_check(*_rides_and_visits(spark, source_dir))
+
+
+def downtime_spillover(spark: SparkSession, source_dir: str) -> DataFrame:
+    return crowds.downtime_spillover(*_rides_and_visits(spark, source_dir))
+
+
+def satisfaction_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return crowds.satisfaction_shifts(*_rides_and_visits(spark, source_dir))
