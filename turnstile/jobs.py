@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.plans import audits, calendar, catalog, cleaning, crowds, customers, drivers, explore, features, kpis, marketing, operations, outlook, profile, reports, rides
+from turnstile.plans import audits, calendar, catalog, cleaning, crowds, customers, drivers, explore, features, kpis, marketing, operations, outlook, profile, recommend, reports, rides
 from turnstile.operators.merge import latest_per_key
 from turnstile.session import new_run_folder
 from turnstile.sources import star as star_source
@@ -549,3 +549,7 @@ def downtime_spillover(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def satisfaction_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
     return crowds.satisfaction_shifts(*_rides_and_visits(spark, source_dir))
+
+
+def ride_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recommend.ride_recommendations(*_rides_and_visits(spark, source_dir), read_table(spark, source_dir, "dim_guest"))
