@@ -13,6 +13,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from helpers import assert_same_rows, spark_rows
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -22,6 +23,13 @@ from turnstile import jobs
 from turnstile.plans import cleaning
 from turnstile.sources.star import read_table
 from turnstile.streaming import jobs as stream_jobs
+from turnstile.streaming import sinks
+
+
+@pytest.fixture(autouse=True)
+def short_spans(monkeypatch):
+    """Summaries fold what came before every other micro-batch, so each run folds several times."""
+    monkeypatch.setattr(sinks, "BATCHES_PER_SPAN", 2)
 
 
 def _run_in_stages(spark, staged: StagedSource, start, stages=(2, 3)):

@@ -66,7 +66,7 @@ def start_wait_bucket_summary(spark: SparkSession, source_dir: str, output_dir:
     running = events.groupBy(features.wait_bucket(F.col("wait_minutes")).alias("wait_bucket")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.col("wait_minutes").cast("bigint")).alias("wait_sum")
     )
-    return _start(running, output_dir, checkpoint_dir, trigger, "update", write_batch(output_dir))
+    return _start(running, output_dir, checkpoint_dir, trigger, "update", write_batch(output_dir, ["wait_bucket"]))
 
 
 def read_wait_bucket_summary(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def start_daily_revenue(spark: SparkSession, source_dir: str, output_dir: str, c
     visits = stream_table(spark, source_dir, "fact_visits", max_files_per_trigger)
     cents = money.parse_cents(F.col("total_spend_cents"))
     running = visits.groupBy("visit_date").agg(money.cents_sum(cents).alias("day_cents"))
-    return _start(running, output_dir, checkpoint_dir, trigger, "update", write_batch(output_dir))
+    return _start(running, output_dir, checkpoint_dir, trigger, "update", write_batch(output_dir, ["visit_date"]))
 
 
 def read_daily_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
