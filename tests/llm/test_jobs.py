@@ -67,3 +67,25 @@ def test_spans_and_edited_texts(spark, folder):
         third = len(text) // 3
         assert prints[i]["edited_sha256"] == _sha((text[: len(text) - third] + other[:third]).encode()) and prints[i]["n_chars"] == len(text)
     assert prints[7]["fingerprint"] == prints[9]["fingerprint"] and prints[9]["near_next"] == 1
+
+
+def test_components(spark, folder):
+    found = {tuple(r) for r in jobs.document_components(spark, folder).select("doc_id", "n_shingles", "component_id").collect()}
+    assert found == {(0, 1, 0), (1, 0, 1), (2, 0, 2), (3, 1, 3), (4, 1, 4), (7, 1, 7), (9, 1, 7)}
+
+
+def test_divergent_sources(spark, tmp_path):
+    """Two sources share one word, and each has one of its own."""
+    rows = [(i, "Apple pear" if i % 2 else "apple plum", "en", "odd" if i % 2 else None) for i in range(20)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    share = lambda count, total: 1 + 10**9 * (count + 2) // (total + 6)
+    apart = lambda p, q: (p - q) ** 2 // (p + q)
+    pair, term = 2 * apart(share(10, 20), share(0, 20)), apart(share(10, 20), share(10, 40))
+    columns = ("lang", "source", "part", "item", "value", "rank")
+    found = {tuple(r) for r in jobs.divergent_sources(spark, str(tmp_path)).select(*columns).collect()}
+    assert found == {
+        ("en", "", "pair", "odd", pair, 1),
+        ("en", "odd", "pair", "", pair, 1),
+        ("en", "", "term", "plum", term, 1),
+        ("en", "odd", "term", "pear", term, 1),
+    }
