@@ -117,6 +117,21 @@ def test_fingerprints_compare_texts(spark):
     assert [r[0] for r in pairs.select(merkle.likeness(F.col("a"), F.col("b"))).collect()] == [1.0, 0.75, 0.0, 0.0, 1.0]
 
 
+@pytest.mark.parametrize("text", ["", " ", "a", "a b c d e f", "a, b  c.  d ", "one two three four five\n six. seven\n\n\n x", ". . .", "é\u00a0ü " * 9, "x" * 100_000, "x " * 50_000])
+def test_leaves_hold_the_whole_text(spark, text):
+    """Other texts of the same leaves would have the same root, so leaves end to end must be the text."""
+    split = F.flatten(F.flatten(F.transform(F.split("text", merkle._SECTION), lambda s: F.transform(F.split(s, merkle._PARAGRAPH), lambda p: F.regexp_extract_all(p, F.lit(merkle._PART), F.lit(0))))))
+    parts = spark.createDataFrame([(text,)], "text string").select(split).first()[0]
+    assert "".join(parts) == text and all(p.count(" ") <= 4 for p in parts)
+
+
+def test_texts_without_punctuation_have_several_leaves(spark):
+    """An edit at the end leaves the leaves before it as they were."""
+    rows = spark.createDataFrame([("a b c d e f g h i j k l", "a b c d e f g h x y")], "a string, b string")
+    rows = merkle.with_fingerprint(merkle.with_fingerprint(rows, "a", "left"), "b", "right")
+    assert rows.select(merkle.likeness(F.col("left"), F.col("right"))).first()[0] == pytest.approx(2 / 3)
+
+
 def test_differences_name_the_branches(spark):
     pairs = [
         ("A. B.\nC.\n\nD.", "A. X.\nC.\n\nD.", [(0, 0, 1)]),

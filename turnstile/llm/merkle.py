@@ -1,7 +1,7 @@
 """Merkle fingerprints of documents.
 
 A text is a tree: sections (parted by blank lines) hold paragraphs (lines), and
-those hold sentence parts.  A leaf is the digest of a part, every node above the
+those hold parts of sentences, of a few words each.  A leaf is the digest of a part, every node above the
 digest of its children, so equal roots mean equal texts and differing branches
 show where two texts differ.  A fingerprint is the root followed by the leaves
 in short form: "/" begins a section and "." a paragraph.
@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 #: Hexadecimal digits by which a fingerprint names a leaf.
 LEAF_DIGITS = 6
 
-# Each break stands after the characters that end a part, so that the parts hold the whole text.
-_SECTION, _PARAGRAPH, _PART = r"(?<=\n\n)(?!\n)", r"(?<=\n)", r"(?<=[.,;:!?] )"
+# Each break stands after the characters that end a branch, so that the branches hold the whole text.
+_SECTION, _PARAGRAPH = r"(?<=\n\n)(?!\n)", r"(?<=\n)"
+#: A leaf: up to four words, fewer where punctuation ends it.  An empty paragraph has an empty leaf.
+_PART = r"(?:[^ ]*+(?<![.,;:!?]) ){0,3}(?:[^ ]*+ |[^ ]++\z)|^\z"
 
 
 def _digests(text: Column) -> Column:
     """Digests of all leaves, as sections of paragraphs of parts."""
-    parts = lambda paragraph: F.transform(F.split(paragraph, _PART), F.md5)
+    parts = lambda paragraph: F.transform(F.regexp_extract_all(paragraph, F.lit(_PART), F.lit(0)), F.md5)
     return F.transform(F.split(text, _SECTION), lambda section: F.transform(F.split(section, _PARAGRAPH), parts))
 
 
