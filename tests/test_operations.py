@@ -202,3 +202,21 @@ def test_profile_of_odd_columns(spark):
         ("s", "timestamp", 5, 1, 0, 1, "2025-07-01 23:59:59", "2025-07-01 23:59:59"),
     }
     assert [tuple(r)[3:] for r in profile.column_profile({"x": table.limit(0)}).collect()] == [(0, 0, 0, 0, None, None)] * 3
+
+
+def test_profile_tells_neighbouring_values_apart(spark):
+    """At the borders of 64, below zero, before 1970 and within a second; every value stands twice."""
+    numbers = [-(2**63), -129, -128, -65, -64, -63, -1, 0, 1, 63, 64, 65, 127, 128, 2**62, 2**63 - 1, None, None]
+    micros = [second * 1_000_000 + part for second in (-65, -64, -1, 0, 63, 64) for part in (0, 1, 999_999)]
+    table = spark.createDataFrame([*zip(numbers, micros)] * 2, "n long, m long")
+    table = table.selectExpr("n", "timestamp_micros(m) AS s", "cast(m % 97 AS int) AS i", "m / 7 AS d")
+    found = {r["column_name"]: r["distinct_count"] for r in profile.column_profile({"x": table}).collect()}
+    assert found == {"n": 16, "s": 18, "i": len({abs(m) % 97 * (-1 if m < 0 else 1) for m in micros}), "d": 18}
+
+
+def test_profile_of_serial_ids_and_times_passes_on_few_rows(spark):
+    """What a task holds and sends on must not follow the number of ids and seconds one by one."""
+    table = spark.range(64_000).selectExpr("id", "timestamp_seconds(id) AS s")
+    profiled = profile.column_profile({"x": table})
+    assert [r["distinct_count"] for r in profiled.collect()] == [64_000] * 2
+    assert profile._different_values(table).count() == 2 * 1000

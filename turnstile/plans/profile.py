@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, TimestampType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, TimestampType
 
 
 def _as_text(value: Column, kind: DataType) -> Column:
@@ -42,11 +42,35 @@ def _ranges(table: DataFrame) -> DataFrame:
     return table.agg(*counts).select(F.inline(F.array(*rows)))
 
 
+def _cell(place: int, field: StructField) -> Column:
+    """A value as bit ``at`` of the 64 in ``word`` if it is a whole number or a timestamp, else as ``text``."""
+    value, text, word, at = F.col(field.name), F.lit(None), F.lit(None), F.lit(0)
+    if isinstance(field.dataType, TimestampType):
+        # Neighbours are a second apart, since most timestamps have the same fraction: none.
+        seconds, fraction = F.unix_seconds(value), F.pmod(F.unix_micros(value), F.lit(1_000_000))
+        word, at = F.shiftright(seconds, 6) * 1_000_000 + fraction, F.pmod(seconds, F.lit(64))
+    elif isinstance(field.dataType, IntegralType):
+        number = value.cast("bigint")
+        word, at = F.shiftright(number, 6), F.pmod(number, F.lit(64))
+    else:
+        text = value
+    return F.struct(F.lit(place).alias("place"), text.cast("string").alias("text"), word.cast("bigint").alias("word"), at.cast("int").alias("at"))
+
+
+def _different_values(table: DataFrame) -> DataFrame:
+    """The different values of each column, by its place; ``bits`` has a bit for each value of a row.
+
+    Up to 64 neighbouring numbers share one row, so ids and arrival times take
+    little memory although nearly all of them differ.
+    """
+    cells = table.select(F.inline(F.array(*[_cell(i, field) for i, field in enumerate(table.schema.fields)])))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("at"))
+    return cells.where("text is not null or word is not null").groupBy("place", "text", "word").agg(F.bit_or(bit).alias("bits"))
+
+
 def _distinct_values(table: DataFrame) -> DataFrame:
     """How many different values stand in each column, by its place; none for a column without values."""
-    exact = lambda field: F.unix_micros(field.name) if isinstance(field.dataType, TimestampType) else F.col(field.name)
-    cells = [F.struct(F.lit(i).alias("place"), exact(field).cast("string").alias("value")) for i, field in enumerate(table.schema.fields)]
-    return table.select(F.inline(F.array(*cells))).where("value is not null").distinct().groupBy("place").agg(F.count(F.lit(1)).alias("n"))
+    return _different_values(table).groupBy("place").agg(F.sum(F.bit_count("bits")).alias("n"))
 
 
 def _profile(name: str, table: DataFrame) -> DataFrame:
@@ -72,6 +96,6 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
     Each table is read twice however many columns it has.  Distinct values are
     counted exactly: equal ones are dropped in each task, the rest are dealt out
-    by column and value.  Text counts as it is, with its case and spaces.
+    by column and value, neighbouring numbers together.  Text counts as it is, with its case and spaces.
     """
     return reduce(DataFrame.unionByName, [_profile(name, table) for name, table in tables.items()])
