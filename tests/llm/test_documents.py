@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from turnstile.llm import merkle, vector_search
+from turnstile.llm import merkle, toxicity, vector_search
 from turnstile.llm.components import components
 from turnstile.llm.jaccard_join import similar_documents
 from turnstile.llm.personal_data import masked, with_personal_data
@@ -214,3 +216,18 @@ def test_classifiers_on_held_out_documents(spark):
         held = [r for r in found if zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0]
         assert np.mean([(r[score] >= 0.5) == bool(r[label]) for r in held]) > 0.95
     assert with_toxicity(docs, table.limit(0)).where("toxicity between 0 and 1").count() == len(rows) + 2
+
+
+def test_training_on_long_texts_takes_little_memory():
+    """Made-up texts of 20,000 letters; the n-grams of all at once would take over 700 MB."""
+    letters = np.random.default_rng(1).choice(list("abcdefgh "), (400, 20_000))
+    texts = pa.array([f"{'vile' if i % 2 else 'kind'} {''.join(row)}" for i, row in enumerate(letters)])
+    y = np.arange(400) % 2.0
+    tracemalloc.start()
+    try:
+        model = toxicity.fit(texts, y, np.ones(400))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert ((model.score(texts) > 0.5) == y).all()
+    assert most < 200e6

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.llm.labelled import PER_CLASS, Adam, scored, sigmoid, training_rows
-from turnstile.llm.texts import Words, mix
+from turnstile.llm.texts import Words, mix, release_memory
 
 #: Hashed words, classes of each statistic, and the length of an input's vector.
 WORDS, CLASSES, FACTORS = 1 << 15, 16, 6
@@ -117,4 +117,5 @@ def with_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS)
     columns, but for an earlier ``quality_score``.
     """
     model = fit(*training_rows(docs, labels, "quality", per_class))
+    release_memory()
     return docs.withColumn("quality_score", scored(F.col("text"), model.score))

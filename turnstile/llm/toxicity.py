@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.llm.labelled import PER_CLASS, Adam, scored, sigmoid, training_rows
-from turnstile.llm.texts import flat_bytes
+from turnstile.llm.texts import flat_bytes, release_memory, slices
 
 #: Lengths of n-grams in UTF-8 bytes, and bits of their hashes.
 SIZES, BITS = (4, 6), 20
 #: Standard errors by which a log-count ratio must differ from 0 for its n-gram to count.
 CERTAINTY = 4.0
+#: Bytes of training texts whose n-grams are taken at once, which bounds the memory of training.
+TRAINING_BYTES = 1 << 18
 
 
 def _letters() -> np.ndarray:
@@ -75,18 +77,22 @@ def fit(texts: pa.StringArray, y: np.ndarray, weight: np.ndarray, steps: int = 1
     weights = np.zeros(1 << BITS, np.float64)
     if not len(y) or y.min() == y.max():
         return ToxicityModel(weights, bias)
-    parts = range(0, len(texts), 500)
+    parts = [part["text"] for part in slices(iter([pa.record_batch({"text": texts})]), limit=TRAINING_BYTES)]
+    starts = np.cumsum([0, *map(len, parts)])
     held = np.full((2, 1 << BITS), 0.5)
-    for lo in parts:
-        text, gram = ngrams(texts.slice(lo, 500))
+    for lo, part in zip(starts, parts):
+        text, gram = ngrams(part)
         for c in (0, 1):
             held[c] += np.bincount(gram[y[text + lo] == c], minlength=1 << BITS)
     sizes = [(y == c).sum() + 1 for c in (0, 1)]
     ratio = np.log(held[1] / sizes[1]) - np.log(held[0] / sizes[0])
     ratio[np.abs(ratio) < CERTAINTY * np.sqrt(1 / held[0] + 1 / held[1])] = 0
-    known = [ngrams(texts.slice(lo, 500), ratio != 0) for lo in parts]
-    text = np.concatenate([t + lo for lo, (t, _) in zip(parts, known)])
-    names, gram = np.unique(np.concatenate([g for _, g in known]), return_inverse=True)
+    known = [ngrams(part, ratio != 0) for part in parts]
+    text = np.concatenate([t + lo for lo, (t, _) in zip(starts, known)])
+    gram = np.concatenate([g for _, g in known])
+    del known
+    used = np.bincount(gram, minlength=1 << BITS) > 0
+    names, gram = np.flatnonzero(used), (np.cumsum(used) - 1)[gram]
     value, w = ratio[names], np.full(len(names), 0.1)
     move_w, move_b = Adam(w, 0.02), Adam(np.zeros(1), 0.05)
     for _ in range(steps):
@@ -106,4 +112,5 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS
     columns, but for an earlier ``toxicity``.
     """
     model = fit(*training_rows(docs, labels, "toxic", per_class))
+    release_memory()
     return docs.withColumn("toxicity", scored(F.col("text"), model.score))
