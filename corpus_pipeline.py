@@ -17,23 +17,28 @@ from turnstile.llm.jaccard_join import similar_documents
 from turnstile.llm.personal_data import masked, with_personal_data
 from turnstile.llm.quality import with_quality
 from turnstile.llm.toxicity import with_toxicity
-from turnstile.llm.workers import share_package
+from turnstile.llm.workers import bound_batches, share_package
 from turnstile.session import new_run_folder
 
 
+def _ready(spark: SparkSession) -> None:
+    share_package(spark)
+    bound_batches(spark)
+
+
 def _labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not score as toxic."""
-    share_package(spark)
+    _ready(spark)
     return with_toxicity(docs, _labels(spark, sf_dir)).where(F.col("toxicity") < jobs.TOXIC).select(docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not score as poor."""
-    share_package(spark)
+    _ready(spark)
     return with_quality(docs, _labels(spark, sf_dir)).where(F.col("quality_score") >= jobs.GOOD).select(docs.columns)
 
 
@@ -43,7 +48,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Rows are told apart by id and text, since ids may repeat; of rows that are
     equal in both, one stays.
     """
-    share_package(spark)
+    _ready(spark)
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     groups = similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text"))
     first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_key"))
@@ -58,7 +63,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids in pieces, and where they go in sequences of at most 2,048."""
-    share_package(spark)
+    _ready(spark)
     return packing.pack(packing.cut_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
 
 

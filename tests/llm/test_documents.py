@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from turnstile.llm import merkle, toxicity, vector_search
 from turnstile.llm.components import components
-from turnstile.llm.jaccard_join import similar_documents
+from turnstile.llm.jaccard_join import ALL, _ranked, similar_documents
 from turnstile.llm.personal_data import masked, with_personal_data
 from turnstile.llm.quality import with_quality
 from turnstile.llm.toxicity import with_toxicity
@@ -48,6 +48,13 @@ def test_similar_documents_equal_brute_force(spark):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_shingles_ascend_from_rare_to_frequent():
+    hashes = np.array([-256, 256, 512], np.int64)
+    ranked = [_ranked(hashes, frequency) for frequency in (2, 3, 64, 100, 10**6, 2**31 - 2, ALL)]
+    assert all(len(set(r.tolist())) == 3 and r.min() > 0 for r in ranked)
+    assert all(low.max() < high.min() for low, high in zip(ranked, ranked[1:]))
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(100, 101), (101, 100), (7, 7)], "a long, b long"))
     found = {r["node"]: r["component"] for r in components(links).collect()}

@@ -6,10 +6,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from turnstile.llm import jobs
+from turnstile.llm.texts import SLICE_BYTES
+from turnstile.llm.workers import bound_batches
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 COPIES = {2000, 2001, 2002}
@@ -55,6 +59,22 @@ def test_one_of_each_group_of_copies_stays(spark, corpus):
     assert len(kept) == len(set(kept)) and set(kept) - COPIES == {1, 2, 3000, 3001} and len(COPIES & set(kept)) == 1
 
 
+def test_texts_go_to_python_in_small_batches(spark):
+    session = spark.newSession()
+    few = session.createDataFrame([(1, "some words", None, None, 10)], SCHEMA)
+    corpus_pipeline.drop_near_copies(session, few, "")
+    long = session.range(0, 2000, 1, 1).select(F.repeat(F.lit("word "), 4000).alias("text"))
+    sizes = [r["bytes"] for r in long.mapInArrow(lambda batches: (pa.record_batch({"bytes": [b.nbytes]}) for b in batches), "bytes long").collect()]
+    assert sum(sizes) >= 2000 * 20_000 and max(sizes) <= SLICE_BYTES
+
+
+def test_a_batch_size_that_the_session_sets_stays(spark):
+    session, name = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set(name, "1000000")
+    bound_batches(session)
+    assert session.conf.get(name).startswith("1000000")
+
+
 def test_personal_data_is_masked(spark, corpus):
     found = _kept(corpus_pipeline.mask_personal_data, spark, corpus, [(1, "mail a@b.de now", "en", "web", 15), (2, None, None, None, None), (3, "clean", None, None, 5)])
     assert {r["doc_id"]: (r["text"], r["n_chars"]) for r in found} == {1: ("mail [EMAIL] now", 16), 2: (None, None), 3: ("clean", 5)}

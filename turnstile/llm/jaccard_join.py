@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.components import stars
 from turnstile.llm.texts import WORD_BYTES, Words, mix, slices
+from turnstile.llm.workers import bound_batches
 from turnstile.session import ensure_checkpoint_dir, new_run_folder
 
 SHINGLE = 5
@@ -30,11 +31,10 @@ SHINGLE = 5
 FRAGMENT_BYTES = 8 << 20
 #: Texts of one slice from which a shingle counts as common everywhere; its rows are spread and not gathered.
 COMMON = 64
-_COMMON_RANK = 2**31 - 1
+#: Stands for the frequency of a common shingle, and the rank that it has.
+ALL, _COMMON_RANK = 2**31 - 1, 127
 #: Parts into which two sets are cut to be compared.
 PARTS = 4
-#: Members that stand for a whole group in the first turn.
-HUBS = 8
 
 _ROW = "fragment long, doc_ids array<long>, sets array<long>, sizes array<int>, grams binary, owners binary"
 
@@ -69,6 +69,23 @@ def _from_planes(data: bytes) -> np.ndarray:
     return out.view(">u8").ravel().astype(np.int64)
 
 
+def _ranked(grams: np.ndarray, frequency: np.ndarray | int) -> np.ndarray:
+    """Hashes as numbers that ascend from rare to frequent ones: a rank in seven bits, then the 56 bits of the hash.
+
+    One number for both takes half the memory of a pair where a text's shingles are
+    gathered.  Frequencies up to 64 have a rank each, higher ones share a rank with others near them.
+    """
+    rank = np.where(frequency <= 64, frequency, np.minimum(62 + 2 * np.log2(np.maximum(frequency, 2) / 32), _COMMON_RANK - 1))
+    return np.where(frequency == ALL, _COMMON_RANK, rank).astype(np.int64) << 56 | (grams.view(np.uint64) >> np.uint64(8)).view(np.int64)
+
+
+def _names(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One hash for each set of shingles; equal sets have equal ones."""
+    at = np.cumsum([0, *sizes])
+    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64)])
+    return mix((running[at[1:]] - running[at[:-1]]) ^ sizes.astype(np.uint64)).view(np.int64)
+
+
 def _fragments(docs: DataFrame, bits: int) -> DataFrame:
     """One row per slice of documents and fragment, and one that lists the slice's documents and their sets."""
 
@@ -77,14 +94,14 @@ def _fragments(docs: DataFrame, bits: int) -> DataFrame:
             parts = [shingles(part["text"]) for part in slices(iter([batch]), limit=WORD_BYTES)]
             grams = np.concatenate([grams for grams, _ in parts])
             sizes = np.concatenate([np.diff(at) for _, at in parts])
-            at = np.cumsum([0, *sizes])
-            running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64)])
-            sets = mix((running[at[1:]] - running[at[:-1]]) ^ sizes.astype(np.uint64)).view(np.int64)
+            del parts
+            sets = _names(grams, sizes)
             # Rows that need no company go to groups of their own, spread by their first set.
             apart = (1 << bits) + int(sets[0] % (1 << bits))
             rows = [(apart, batch["doc_id"].to_pylist(), sets, sizes, b"", b"")]
             order = np.argsort(grams, kind="stable")
-            owner, grams = np.repeat(np.arange(len(sets)), sizes)[order], grams[order]
+            owner, grams = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order], grams[order]
+            del order
             first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])[: len(grams)])
             times = np.diff(np.append(first, len(grams)))
             common = np.repeat(times >= COMMON, times)
@@ -110,13 +127,13 @@ def _fragments(docs: DataFrame, bits: int) -> DataFrame:
 
 
 def _shared(bits: int):
-    """For one fragment: the shingles that two sets or more have, with their frequency; documents pass through."""
+    """For one fragment: the shingles that two sets or more have, see ``_ranked``; documents pass through."""
 
     def count(group: pa.Table) -> pa.Table:
-        out = {"doc_id": [], "set": [], "size": [], "gram": [], "frequency": []}
+        out = {"doc_id": [], "set": [], "size": [], "gram": []}
 
-        def put(doc_id, set_, size, gram, frequency):
-            for column, x in zip(out.values(), (doc_id, set_, size, gram, frequency)):
+        def put(doc_id, set_, size, gram):
+            for column, x in zip(out.values(), (doc_id, set_, size, gram)):
                 column.append(x if isinstance(x, pa.Array) else pa.array(x) if x is not None else pa.nulls(len(set_), pa.int64()))
 
         grams, sets = [], []
@@ -124,13 +141,13 @@ def _shared(bits: int):
             fragment, doc_ids, named, sizes, gram, owner = (group.column(i)[row] for i in range(6))
             named = named.values.to_numpy()
             if len(sizes.values):
-                put(doc_ids.values, named, sizes.values.cast(pa.int64()), None, None)
+                put(doc_ids.values, named, sizes.values.cast(pa.int64()), None)
             else:
                 gram = _from_planes(gram.as_py())
                 owner = owner.as_py()
                 own = named[np.frombuffer(owner, "<u2" if len(owner) == 2 * len(gram) else "<i4")]
                 if fragment.as_py() >> bits:
-                    put(None, own, None, gram, np.full(len(gram), _COMMON_RANK))
+                    put(None, own, None, _ranked(gram, ALL))
                 else:
                     grams.append(gram)
                     sets.append(own)
@@ -143,9 +160,9 @@ def _shared(bits: int):
             first = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]]))
             times = np.diff(np.append(first, len(gram)))
             common = np.maximum.reduceat(set_ == 0, first)
-            frequency = np.repeat(np.where(common, _COMMON_RANK, times), times)
+            frequency = np.repeat(np.where(common, ALL, times), times)
             keep = (frequency > 1) & (set_ != 0)
-            put(None, set_[keep], None, gram[keep], frequency[keep])
+            put(None, set_[keep], None, _ranked(gram[keep], frequency[keep]))
         kinds = pa.int64()
         return pa.table({name: pa.concat_arrays([x.cast(kinds) for x in column]) if column else pa.array([], kinds) for name, column in out.items()})
 
@@ -183,10 +200,10 @@ def _components_of_sets(sets: DataFrame) -> DataFrame:
     rare = sets.select("set", "size", alone.alias("alone"), F.posexplode(prefix).alias("place", "gram"))
     rare = rare.select("gram", F.struct("set", "size", (F.col("place") + F.col("alone")).alias("place")).alias("x"))
     found = None
-    # One member stands for all that share a shingle.  In the first turn there are
-    # few of them, which joins groups of close copies; in the second every shingle
-    # has its own, which joins looser groups.  The rest meet pair by pair.
-    for hub_seed in (F.pmod("gram", F.lit(HUBS)), F.col("gram")):
+    # One member stands for all that share a shingle.  In the first turn it is the
+    # same for most shingles of a group, which joins close copies; in the second every
+    # shingle has its own, which joins looser groups.  The rest meet pair by pair.
+    for hub_seed in (F.lit(0), F.col("gram")):
         at = _placed(rare, found)
         hub = F.min_by(F.struct("x", "component"), F.xxhash64("x.set", hub_seed)).alias("hub")
         stands = at.join(_open(at, hub), "gram").select("x", "component", F.col("hub.x").alias("y"), F.col("hub.component").alias("other"))
@@ -230,17 +247,18 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
+    bound_batches(spark)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(4, int(total // FRAGMENT_BYTES).bit_length())
     path = new_run_folder(spark, "shingles")
-    columns = "doc_id long, set long, size long, gram long, frequency long"
+    columns = "doc_id long, set long, size long, gram long"
     _fragments(docs, bits).groupBy("fragment").applyInArrow(_shared(bits), columns).write.parquet(path)
     found = spark.read.schema(columns).parquet(path)
 
     members = found.where(F.col("gram").isNull()).select("doc_id", "set", "size")
     classes = members.where("size > 0").groupBy("set", "size").agg(F.min("doc_id").alias("doc_id"))
-    shared = found.where(F.col("gram").isNotNull()).groupBy("set").agg(F.array_sort(F.collect_set(F.struct("frequency", "gram"))).alias("grams"))
-    sets = shared.join(classes, "set").where(4 * F.size("grams") >= 3 * F.col("size")).select("set", "size", F.col("grams.gram").alias("grams")).checkpoint()
+    shared = found.where(F.col("gram").isNotNull()).groupBy("set").agg(F.sort_array(F.collect_set("gram")).alias("grams"))
+    sets = shared.join(classes, "set").where(4 * F.size("grams") >= 3 * F.col("size")).select("set", "size", "grams").checkpoint()
 
     reach = classes.join(_components_of_sets(sets).withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     least = reach.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -43,7 +43,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, per_class: int
 def scored(text: Column, score: Callable[[pa.StringArray], np.ndarray]) -> Column:
     """``score`` of every text, null counting as empty.
 
-    Only this column goes to Python, about 1 MB at a time, which bounds the
+    Only this column goes to Python, and a small part at a time, which bounds the
     memory of the n-grams or words that are hashed at once.
     """
 

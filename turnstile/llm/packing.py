@@ -25,6 +25,8 @@ from turnstile.session import ensure_checkpoint_dir
 
 #: Pieces of one length that are ranked in one group.
 RANKED_TOGETHER = 500
+#: Bytes of text that are encoded at once, which takes about ten times as much memory.
+ENCODED_TOGETHER = 4 << 20
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids array<int>"
 
@@ -39,7 +41,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=ENCODED_TOGETHER):
             ids = piece_encoder(tokenizer).encode(batch["text"])
             at = ids.offsets.to_numpy()
             flat = np.insert(ids.values.to_numpy(), at[1:], end_id).astype(np.int32)

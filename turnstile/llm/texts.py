@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 WHITE_SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 SLICE_BYTES = 8 << 20
 #: Text whose words are hashed at once; this takes about 60 times as much memory for a moment.
-WORD_BYTES = 1 << 20
+WORD_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
