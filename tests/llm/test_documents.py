@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from turnstile.llm import merkle, toxicity, vector_search
+from turnstile.llm import jaccard_join, merkle, toxicity, vector_search
 from turnstile.llm.components import components
 from turnstile.llm.jaccard_join import ALL, _ranked, similar_documents
 from turnstile.llm.personal_data import masked, with_personal_data
@@ -48,6 +48,22 @@ def test_similar_documents_equal_brute_force(spark):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_large_groups_of_near_copies_need_few_comparisons(spark, monkeypatch):
+    """Edits of one text, about half of them a little too far from it and from each other to link."""
+    dice = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    texts = {0: " ".join(base)}
+    for i in range(1, 600):  # made up for the test: some words replaced by new ones
+        places = dice.sample(range(150), dice.randint(2, 7))
+        texts[i] = " ".join(f"n{i}-{k}" if k in places else w for k, w in enumerate(base))
+    compared = []
+    linked = jaccard_join._linked
+    monkeypatch.setattr(jaccard_join, "_linked", lambda pairs, sets: compared.append(pairs.count()) or linked(pairs, sets))
+    found = similar_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == _brute_components(texts)
+    assert sum(compared) < 10 * len(texts), compared
+
+
 def test_shingles_ascend_from_rare_to_frequent():
     hashes = np.array([-256, 256, 512], np.int64)
     ranked = [_ranked(hashes, frequency) for frequency in (2, 3, 64, 100, 10**6, 2**31 - 2, ALL)]

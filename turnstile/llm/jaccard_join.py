@@ -9,7 +9,7 @@ each text, and each pair is then compared in full.
 Texts with equal sets are one class from the start.  In a large group of near
 copies most pairs need no check: texts are first compared with a few of those that
 share a rare shingle, turn by turn, and at last with all from which they are not
-connected yet.  So every component is exact.
+connected yet and which short sketches do not rule out.  So every component is exact.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ COMMON = 64
 ALL, _COMMON_RANK = 2**31 - 1, 127
 #: Parts into which two sets are cut to be compared.
 PARTS = 4
+#: Words of 64 bits in a set's sketch, see ``_sketches``.
+SKETCH = 8
 
 _ROW = "fragment long, doc_ids array<long>, sets array<long>, sizes array<int>, grams binary, owners binary"
 
@@ -181,6 +183,24 @@ def _may_link(a: str, b: str) -> Column:
     return 7 * most >= 3 * (size_a + size_b)
 
 
+def _sketches(sets: DataFrame) -> DataFrame:
+    """Each set with, for every bit of its sketch, whether an odd number of its ``grams`` fall on that bit.
+
+    Shingles that two sets share cancel out, so their sketches differ in no more
+    bits than the sets differ in shingles.
+    """
+    bits = sets.select("set", F.explode("grams").alias("gram"))
+    word = F.pmod(F.shiftright("gram", 6), F.lit(SKETCH))
+    bit = F.expr("shiftleft(1L, cast(gram & 63 as int))")
+    return bits.groupBy("set").agg(*(F.coalesce(F.bit_xor(F.when(word == i, bit)), F.lit(0)).alias(f"w{i}") for i in range(SKETCH)))
+
+
+def _differ_little(a: str, b: str) -> Column:
+    """Whether two sets can have a similarity of 0.75, as far as their sketches and the shingles that only one text has tell."""
+    bits = sum((F.bit_count(F.col(f"{a}_sketch.w{i}").bitwiseXOR(F.col(f"{b}_sketch.w{i}"))) for i in range(SKETCH)), F.lit(0))
+    return 7 * (F.col(f"{a}.alone") + F.col(f"{b}.alone") + bits) <= F.col(f"{a}.size") + F.col(f"{b}.size")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose similarity is 0.75 or more; the short parts of two sets are compared one by one."""
     part = lambda p: F.filter("grams", lambda g: F.pmod(F.shiftright(g, 20), F.lit(PARTS)) == p)
@@ -198,21 +218,25 @@ def _components_of_sets(sets: DataFrame) -> DataFrame:
     alone = F.col("size") - F.size("grams")
     prefix = F.slice("grams", F.lit(1), (F.col("size") - F.ceil(F.col("size") * 3 / 4) + 1 - alone).cast("int"))
     rare = sets.select("set", "size", alone.alias("alone"), F.posexplode(prefix).alias("place", "gram"))
-    rare = rare.select("gram", F.struct("set", "size", (F.col("place") + F.col("alone")).alias("place")).alias("x"))
+    rare = rare.select("gram", F.struct("set", "size", "alone", (F.col("place") + F.col("alone")).alias("place")).alias("x"))
     found = None
-    # One member stands for all that share a shingle.  In the first turn it is the
-    # same for most shingles of a group, which joins close copies; in the second every
-    # shingle has its own, which joins looser groups.  The rest meet pair by pair.
-    for hub_seed in (F.lit(0), F.col("gram")):
+    # One member stands for all that share a shingle.  In the first turn it is the one
+    # with the fewest rarer shingles, mostly the text that the others were made from; in
+    # the second every shingle has its own, which joins looser groups.  The rest meet
+    # pair by pair, except where sketches show that they differ too much.
+    central = F.struct(F.col("x.place") / F.col("x.size"), "x.set")
+    for first in (central, F.xxhash64("x.set", "gram")):
         at = _placed(rare, found)
-        hub = F.min_by(F.struct("x", "component"), F.xxhash64("x.set", hub_seed)).alias("hub")
+        hub = F.min_by(F.struct("x", "component"), first).alias("hub")
         stands = at.join(_open(at, hub), "gram").select("x", "component", F.col("hub.x").alias("y"), F.col("hub.component").alias("other"))
         alike = 4 * F.least("x.size", "y.size") >= 3 * F.greatest("x.size", "y.size")
         found = _joined(found, stands.where((F.col("component") != F.col("other")) & alike), sets)
     at = _placed(rare, found)
-    at = at.join(_open(at), "gram")
-    other = at.select("gram", F.col("x").alias("y"), F.col("component").alias("other"))
-    return _joined(found, at.join(other, "gram").where((F.col("component") < F.col("other")) & _may_link("x", "y")), sets)
+    sketches = _sketches(sets).select(F.col("set").alias("known"), F.struct(*(f"w{i}" for i in range(SKETCH))).alias("x_sketch"))
+    at = at.join(_open(at), "gram").join(sketches, F.col("x.set") == F.col("known")).drop("known")
+    other = at.select("gram", F.col("x").alias("y"), F.col("component").alias("other"), F.col("x_sketch").alias("y_sketch"))
+    apart = at.join(other, "gram").where((F.col("component") < F.col("other")) & _may_link("x", "y") & _differ_little("x", "y"))
+    return _joined(found, apart, sets)
 
 
 def _placed(rare: DataFrame, found: DataFrame | None) -> DataFrame:
