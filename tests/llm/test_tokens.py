@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from turnstile.llm import packing, token_files
+from turnstile.llm import byte_pair, packing, token_files
 from turnstile.llm.byte_pair import SPLIT, BytePairCoder, with_decoded, with_token_ids
 from turnstile.llm.piece_encoder import PieceEncoder
 from turnstile.llm.token_counts import TokenCounter, count_tokens
@@ -51,6 +51,20 @@ def test_byte_pair_ids_and_round_trip():
     assert coder.decode(ids).to_pylist() == [t.encode() for t in TEXTS]
 
 
+def test_merging_words_sorts_no_tokens():
+    coder = BytePairCoder(RANKS)
+    coder.encode(pa.array(["some words"]))
+    steps = coder._db.execute("EXPLAIN " + coder._short).fetchall()[0][1].lower()
+    assert "join" in steps and "window" not in steps  # a window would sort all tokens again for each merge
+
+
+def test_decoding_in_several_queries(monkeypatch):
+    monkeypatch.setattr(byte_pair, "QUERY_IDS", 3)
+    coder, texts = BytePairCoder(RANKS), ["left out", "", "several words, é日", "", "end"]
+    assert coder.decode(coder.encode(pa.array(texts)).slice(1)).to_pylist() == [t.encode() for t in texts[1:]]
+    assert coder.decode(pa.array([[], []], pa.list_(pa.int32()))).to_pylist() == [b"", b""]
+
+
 @pytest.mark.parametrize("path", [BYTES, WORDS])
 def test_piece_encoder_equals_the_library(path):
     assert PieceEncoder(path).encode(pa.array(TEXTS)).to_pylist() == [x.ids for x in Tokenizer.from_file(path).encode_batch(TEXTS, add_special_tokens=False)]

@@ -1,9 +1,10 @@
 """Byte-level byte-pair encoding and decoding with recursive SQL inside each partition.
 
-Every distinct word of a batch becomes one row per byte.  A recursive DuckDB
-query joins neighbouring tokens with the merge table, contracts each word's
-leftmost pair of the lowest rank, and repeats until no word has a pair left.
-Decoding joins ids with the vocabulary and aggregates their bytes in order.
+Every distinct word of a batch becomes one row with its bytes as tokens.  A
+recursive DuckDB query joins neighbouring tokens with the merge table, contracts
+each word's leftmost pair of the lowest rank, and repeats until no word has a
+pair left.  Decoding joins ids with the vocabulary and puts their bytes together
+in order.
 """
 
 from __future__ import annotations
@@ -21,39 +22,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.llm.piece_encoder import BYTE_LEVEL as SPLIT
-from turnstile.llm.texts import Finish, pieces, slices
+from turnstile.llm.texts import Finish, flat_bytes, pieces, slices
 
-#: Words and segments whose results a process keeps; those it has not met again for as long are forgotten.
+#: Words whose ids a process keeps; those it has not met again for as long are forgotten.
 KEPT = 200_000
 
 #: Bytes of words in one recursive query, which bounds its memory.
 QUERY_BYTES = 1 << 19
-#: Segments that are decoded in one query.
-SEGMENTS = 50_000
+#: Ids that are decoded in one query, which bounds its memory.
+QUERY_IDS = 1 << 19
 #: Longer words contract all occurrences of their lowest-ranked pair at once.
 LONG_WORD = 64
 
-# ``pair`` is a rank and a position in one number, so its minimum is the leftmost pair of the lowest rank.
+# ``best`` is a rank and a place in one number, so the minimum is the leftmost pair of the lowest rank.
 _ENCODE = """
-WITH RECURSIVE state(word, place, token, live) AS (
-  SELECT word, place, token, true FROM bytes
+WITH RECURSIVE state(word, ids, live) AS (
+  SELECT word, ids, true FROM spelled
   UNION ALL
-  SELECT word, place, CASE WHEN pair = best THEN (pair >> 32)::INT ELSE token END, best IS NOT NULL
-  FROM (
-    SELECT word, place, token, pair, min(pair) OVER (PARTITION BY word) AS best,
-           lag(pair) OVER (PARTITION BY word ORDER BY place) AS pair_before
-    FROM (
-      SELECT word, place, token, (rank::BIGINT << 32) + place AS pair
-      FROM (SELECT word, place, token, lead(token) OVER (PARTITION BY word ORDER BY place) AS next FROM state WHERE live)
-      LEFT JOIN merges ON first_second = token::BIGINT * {factor} + next))
-  WHERE best IS NULL OR pair_before IS DISTINCT FROM best)
-SELECT word, token FROM state WHERE NOT live ORDER BY word, place
+  SELECT word, CASE WHEN best IS NULL THEN ids ELSE ids[:(best & 4294967295) - 1] || [(best >> 32)::INT] || ids[(best & 4294967295) + 2:] END,
+         best IS NOT NULL
+  FROM state LEFT JOIN (
+    SELECT word, min((rank::BIGINT << 32) + place) AS best
+    FROM (SELECT word, unnest(ids) AS token, unnest(ids[2:]) AS next, unnest(range(1, len(ids) + 1)) AS place FROM state WHERE live)
+    JOIN merges ON first_second = token::BIGINT * {factor} + next
+    GROUP BY word) USING (word)
+  WHERE live)
+SELECT ids FROM state WHERE NOT live ORDER BY word
 """
 
 # Occurrences that overlap (as in "aaa") form runs; every other one of a run, from its left end, is contracted.
 _ENCODE_LONG = """
 WITH RECURSIVE state(word, place, token, live) AS (
-  SELECT word, place, token, true FROM bytes
+  SELECT word, unnest(range(len(ids)))::INT, unnest(ids), true FROM spelled
   UNION ALL
   SELECT word, place, CASE WHEN taken THEN rank ELSE token END, best IS NOT NULL
   FROM (
@@ -69,10 +69,10 @@ WITH RECURSIVE state(word, place, token, live) AS (
           FROM (SELECT word, place, token, lead(token) OVER (PARTITION BY word ORDER BY place) AS next FROM state WHERE live)
           LEFT JOIN merges ON first_second = token::BIGINT * {factor} + next))))
   WHERE NOT taken_before)
-SELECT word, token FROM state WHERE NOT live ORDER BY word, place
+SELECT list(token ORDER BY place) AS ids FROM state WHERE NOT live GROUP BY word ORDER BY word
 """
 
-_DECODE = "SELECT string_agg(latin, '' ORDER BY place) FROM ids JOIN vocabulary USING (token)"
+_DECODE = "SELECT coalesce(bytes, ''::BLOB) AS bytes FROM coded LEFT JOIN vocabulary USING (token) ORDER BY place"
 
 
 class Recent(dict):
@@ -109,7 +109,7 @@ class BytePairCoder:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._split = regex.compile(SPLIT)
-        self._known, self._decoded = Recent(), Recent()
+        self._known = Recent()
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         first, second, rank = np.array(pairs, np.int64).T
@@ -117,26 +117,20 @@ class BytePairCoder:
         self._short, self._long = _ENCODE.format(factor=factor), _ENCODE_LONG.format(factor=factor)
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         self._load("merges", {"first_second": first * factor + second, "rank": rank.astype(np.int32)})
-        self._load("vocabulary", {"token": np.array(list(ranks.values()), np.int32), "latin": [t.decode("latin-1") for t in ranks]})
-        self._starts_word = np.zeros(factor, bool)
-        self._sizes = np.zeros(factor, np.int64)
-        self._sizes[list(ranks.values())] = [len(t) for t in ranks]
-        self._starts_word[[rank for t, rank in ranks.items() if t[:1] == b" "]] = True
+        self._load("vocabulary", {"token": np.array(list(ranks.values()), np.int32), "bytes": pa.array(ranks, pa.binary())})
 
     def _load(self, name: str, columns: dict) -> None:
         self._db.register("loaded", pa.table(columns))
         self._db.execute(f"CREATE TABLE {name} AS SELECT * FROM loaded")
 
     def _encode_words(self, words: list[str], query: str) -> Iterator[bytes]:
-        raw = [w.encode() for w in words]
-        sizes = np.array([len(w) for w in raw])
-        word = np.repeat(np.arange(len(raw), dtype=np.int32), sizes)
-        place = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        tokens = self._byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
-        self._db.register("bytes", pa.table({"word": word, "place": place.astype(np.int32), "token": tokens}))
-        found = self._db.execute(query).fetchnumpy()
-        ids = np.ascontiguousarray(found["token"], np.int32).tobytes()
-        ends = np.cumsum([0, *np.bincount(found["word"], minlength=len(raw))]) * 4
+        raw = pa.array(words, pa.string())
+        data, offsets = flat_bytes(raw)
+        tokens = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(self._byte_ids[data]))
+        self._db.register("spelled", pa.table({"word": np.arange(len(raw), dtype=np.int32), "ids": tokens}))
+        found = self._db.sql(query).to_arrow_table()["ids"].combine_chunks()
+        ids = np.ascontiguousarray(found.flatten().to_numpy(), np.int32).tobytes()
+        ends = (np.cumsum([0, *pc.list_value_length(found).to_numpy()]) * 4).tolist()
         return (ids[lo:hi] for lo, hi in zip(ends, ends[1:]))
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
@@ -155,31 +149,14 @@ class BytePairCoder:
         return gather([b"".join([self._known[w] for w in words]) for words in split], coded.indices, offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
-        """The bytes of each list of ids.
-
-        Ids are cut before tokens that begin with a space, and each distinct
-        segment is decoded once; bytes of segments end to end are those of the list.
-        """
-        at = ids.offsets.to_numpy() - ids.offsets[0].as_py()
-        flat = np.ascontiguousarray(ids.flatten().to_numpy(), np.int32)
-        cut = self._starts_word[flat]
-        cut[at[:-1][at[:-1] < len(flat)]] = True
-        bounds = np.append(np.flatnonzero(cut), len(flat)).astype(np.int32)
-        segments = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds * 4), pa.py_buffer(flat)]).dictionary_encode()
-        distinct = segments.dictionary.to_pylist()
-        new = self._decoded.missing(set(distinct))
-        for lo in range(0, len(new), SEGMENTS):
-            some = new[lo : lo + SEGMENTS]
-            tokens = np.frombuffer(b"".join(some), np.int32)
-            self._db.register("ids", pa.table({"place": np.arange(len(tokens)), "token": tokens}))
-            plain = self._db.execute(_DECODE).fetchall()[0][0].encode("latin-1")
-            ends = np.cumsum(self._sizes[tokens])[np.cumsum([len(x) // 4 for x in some]) - 1].tolist()
-            self._decoded.update(zip(some, (plain[a:b] for a, b in zip([0, *ends], ends))))
-        done = pa.array([self._decoded[x] for x in distinct], pa.binary()).take(segments.indices)
-        ends = done.buffers()[1]
-        ends = np.frombuffer(ends, np.int32)[: len(done) + 1] if ends and len(done) else np.zeros(1, np.int32)
-        offsets = ends[np.searchsorted(bounds[:-1], at)]
-        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int32)), done.buffers()[2] if len(done) else pa.py_buffer(b"")])
+        """The bytes of each list of ids; the array must hold no nulls."""
+        flat, found = ids.flatten(), [pa.array([], pa.binary())]
+        for lo in range(0, len(flat), QUERY_IDS):
+            some = flat.slice(lo, QUERY_IDS)
+            self._db.register("coded", pa.table({"place": np.arange(len(some), dtype=np.int32), "token": some}))
+            found += self._db.sql(_DECODE).to_arrow_table()["bytes"].cast(pa.binary()).chunks
+        at = ids.offsets.to_numpy()
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(at - at[0]), pa.concat_arrays(found)), b"")
 
 
 @lru_cache(maxsize=2)
