@@ -38,6 +38,20 @@ def test_sums_after_each_batch(spark, tmp_path, short_spans):
         assert got == set(want.items())
 
 
+def test_sums_of_a_lone_batch_are_read_without_a_shuffle(spark, tmp_path):
+    out = str(tmp_path / "lone")
+    write = sinks.write_batch_sums(out, ["name"], ["n"])
+    shuffles = lambda df: "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+    rows = [("a", 1), ("a", 2), (None, 3), (None, None), ("b", None)]
+    write(spark.createDataFrame(rows, "name string, n long").repartition(4), 0)
+    lone = sinks.read_sums(spark, out, ["name"], ["n"])
+    assert not shuffles(lone) and {tuple(r) for r in lone.collect()} == {("a", 3), (None, 3), ("b", None)}
+    write(spark.createDataFrame([("b", 4), (None, 1)], "name string, n long"), 1)
+    both = sinks.read_sums(spark, out, ["name"], ["n"])
+    assert shuffles(both) and {tuple(r) for r in both.collect()} == {("a", 3), (None, 4), ("b", 4)}
+    assert both.schema == lone.schema
+
+
 def test_readers_open_the_last_span_alone(spark, tmp_path, short_spans):
     out = str(tmp_path / "spans")
     for _ in _run(spark, sinks.write_batch(out, ["name"]), lambda: sinks.read_latest(spark, out, ["name"])):

@@ -42,15 +42,19 @@ def batch_folder(output_dir: str, batch_id: int) -> str:
     return f"{_span_folder(output_dir, batch_id // BATCHES_PER_SPAN)}/{BATCH_COLUMN}={int(batch_id)}"
 
 
-def _has_span(spark: SparkSession, output_dir: str, span: int) -> bool:
-    """Whether the span's first batch is written, and with it all that came before."""
+def _has_batch(spark: SparkSession, output_dir: str, batch_id: int) -> bool:
     try:
-        spark.read.parquet(batch_folder(output_dir, span * BATCHES_PER_SPAN))
+        spark.read.parquet(batch_folder(output_dir, batch_id))
     except AnalysisException:
         return False
     return True
 
 
+def _has_span(spark: SparkSession, output_dir: str, span: int) -> bool:
+    """Whether the span's first batch is written, and with it all that came before."""
+    return _has_batch(spark, output_dir, span * BATCHES_PER_SPAN)
+
+
 def _last_span(spark: SparkSession, output_dir: str) -> int:
     """The last span, by doubling and halving, since batch ids have no gaps."""
     beyond = 1
@@ -105,5 +109,12 @@ def read_latest(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> Da
 
 
 def read_sums(spark: SparkSession, output_dir: str, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    """Per-key totals of an additive delta table."""
-    return _sums(spark.read.parquet(_span_folder(output_dir, _last_span(spark, output_dir))), keys, sums)
+    """Per-key totals of an additive delta table.
+
+    A batch is written with one row per key, so the sums of a lone first batch
+    are the totals already and are read as they are, without a shuffle.
+    """
+    span = _last_span(spark, output_dir)
+    if span == 0 and not _has_batch(spark, output_dir, 1):
+        return spark.read.parquet(batch_folder(output_dir, 0)).select(*keys, *sums)
+    return _sums(spark.read.parquet(_span_folder(output_dir, span)), keys, sums)
