@@ -62,6 +62,42 @@ def test_waits_elsewhere_while_an_attraction_is_idle(spark, attractions):
     ])
 
 
+def test_waits_elsewhere_with_repeated_and_missing_values(spark, attractions):
+    """Against a plain count over all rides: repeated visits and rides, missing keys, negative waits, dates around 1970."""
+    visits = [(1, "1969-12-31"), (2, "1970-01-01 10:00"), (2, "1970-01-01 10:00"), (3, "1970-01-03"), (None, "1970-01-02"), (4, None)]
+    rides = [
+        (visit, attraction, f"{9 + (3 * i + visit) % 5:02d}:15", [None, -7, 12, 30][i % 4], [None, 1, 5][i % 3])
+        for i, (visit, attraction) in enumerate([(1, 1), (1, 3), (1, 3), (1, 4), (2, 2), (2, 4), (2, 3), (3, 1), (3, 1), (3, 3), (3, 4), (4, 1), (9, 3)] * 2)
+    ]
+    rides += [rides[4], rides[4], (None, 1, "09:00", 5, 5), (1, None, "09:00", 5, 5), (1, 1, None, 5, 5), (3, 4, "23:59", None, None)]
+    seen = [
+        ({1: 1, 2: 1, 3: 3, 4: 4}[a], (day[:10], time[:2]), wait or 0, rating)
+        for v, a, time, wait, rating in rides for visit, day in visits
+        if None not in (v, a, time, day) and v == visit
+    ]
+    mean = lambda values: sum(values) / len(values) if values else None
+    expected = []
+    for a in (1, 3, 4):
+        up = {at for b, at, _, _ in seen if b == a}
+        down = {at for _, at, _, _ in seen if min(up) <= at <= max(up)} - up
+        of = lambda hours, i: mean([r[i] for r in seen if r[0] != a and r[1] in hours and r[i] is not None])
+        if down:
+            expected.append((a, len(down), len(up), of(down, 2), of(up, 2), of(down, 3), of(up, 3)))
+    assert len(expected) > 1
+    events = spark.createDataFrame(rides, "visit_id long, attraction_id long, ride_time string, wait_minutes int, satisfaction_rating int")
+    found = lambda rows: normalise(spark_rows(crowds.downtime_spillover(rows, attractions, spark.createDataFrame(visits, "visit_id long, visit_date string"))))
+    assert found(events) == normalise(expected)
+    assert found(events.limit(0)) == []
+
+
+def test_rides_are_read_and_summed_once_for_idle_attractions(spark, sf_small):
+    result = jobs.downtime_spillover(spark, sf_small)
+    result.collect()
+    final = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = [line for line in final.splitlines() if "FileScan" in line and "ride_time" in line]
+    assert len(scans) == 1
+
+
 def test_largest_shift_of_ratings(spark, attractions):
     visits = spark.createDataFrame([(i, f"2025-07-{i:02d}") for i in range(1, 7)] + [(7, "soon")], "visit_id long, visit_date string")
     rides = [

downtime_spillover: shuffle the rides and their hourly sums once

Symptom: The query joined all rides with their visits twice, and then paired every attraction with every park hour in a shuffled join to find the hours without a ride.
Evidence: On 300,000 ride events it wrote 33 MB of shuffle and read 38 MB; 18 MB of it were the 2.0 million pairs of attraction and park hour.
Fix: Totals of the down hours are those of all park hours in an attraction's span less those of the hours in which it ran. One set of hourly sums then serves the whole query, and only park hours are broadcast, at most 24 rows a calendar day.
Effect: at 1 GB of input CPU 352 -> 296 s, shuffle 1.18 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.22 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 1269 -> 821 s, shuffle 6.76 -> 4.92 GB, spill 0.35 -> 0.00 GB, read 2.16 -> 1.33 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 1074 -> 537 MB; with hot keys, at 1 GB of input CPU 325 -> 268 s, shuffle 1.07 -> 0.75 GB, spill 0.01 -> 0.00 GB, read 0.35 -> 0.22 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 975 -> 642 MB.

@@ -76,8 +76,10 @@ def downtime_spillover(events: DataFrame, attraction_clean: DataFrame, visits: D
     """Waits and ratings at all other attractions while one stands still, against those while it runs.
 
     Rides are first summed up per attraction and hour.  What happened elsewhere in
-    an hour is the park's total less the attraction's own.  From there on the work
-    depends on the calendar and the number of attractions, not on the rides.
+    an hour is the park's total less the attraction's own.  The totals of an
+    attraction's down hours are those of all park hours from its first ride to its
+    last, less those of the hours in which it ran, so the attractions' sums are
+    joined with park hours alone, which depend on the calendar and not on the rides.
     """
     day = dates.strict_date(F.col("visit_date"))
     dated = visits.select("visit_id", day.alias("day")).where("day is not null")
@@ -89,26 +91,36 @@ def downtime_spillover(events: DataFrame, attraction_clean: DataFrame, visits: D
         .groupBy("attraction_id", "day", "hour")
         .agg(*[F.coalesce(total, F.lit(0)).alias(name) for name, total in sums.items()])
     )
-    park = own.groupBy("day", "hour").agg(*[F.sum(name).alias(f"park_{name}") for name in sums])
-    at = F.struct("day", "hour")
-    spans = own.groupBy("attraction_id").agg(F.min(at).alias("first"), F.max(at).alias("last"))
-    days = spans.select("*", F.explode(F.sequence("first.day", "last.day")).alias("day"))
-    hours = days.join(park, "day").where(at.between(F.col("first"), F.col("last"))).join(own, ["attraction_id", "day", "hour"], "left")
-    down = F.col("rides").isNull()
-    elsewhere = lambda name: F.col(f"park_{name}") - F.coalesce(name, F.lit(0))
-    mean = lambda when, total, count: F.try_divide(F.sum(F.when(when, elsewhere(total))), F.sum(F.when(when, elsewhere(count))))
-    return (
-        hours.groupBy("attraction_id")
-        .agg(
-            F.count_if(down).alias("down_hours"),
-            F.count_if(~down).alias("up_hours"),
-            mean(down, "waits", "rides").alias("down_wait"),
-            mean(~down, "waits", "rides").alias("up_wait"),
-            mean(down, "ratings", "rated").alias("down_rating"),
-            mean(~down, "ratings", "rated").alias("up_rating"),
-        )
-        .where("down_hours > 0")
+    at = F.unix_date("day") * 24 + F.col("hour")
+    # Safe to broadcast however many rides there are: a calendar day has at most 24 rows.
+    park = F.broadcast(own.groupBy("day", "hour").agg(*[F.sum(name).alias(f"park_{name}") for name in sums]))
+    up = own.join(park, ["day", "hour"]).groupBy("attraction_id").agg(
+        F.min(at).alias("first"),
+        F.max(at).alias("last"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("up_hours"),
+        *[F.sum(f"park_{name}").alias(f"up_{name}") for name in sums],
+        *[F.sum(name).alias(f"own_{name}") for name in sums],
+    )
+    spans = (
+        up.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+        .join(park, "day")
+        .where(at.between(F.col("first"), F.col("last")))
+        .groupBy(*up.columns)
+        .agg(F.count(F.lit(1)).alias("all_hours"), *[F.sum(f"park_{name}").alias(f"all_{name}") for name in sums])
     )
+    down = lambda name: F.col(f"all_{name}") - F.col(f"up_{name}")
+    elsewhere = lambda name: F.col(f"up_{name}") - F.col(f"own_{name}")
+    return spans.select(
+        "attraction_id",
+        down("hours").alias("down_hours"),
+        "up_hours",
+        F.try_divide(down("waits"), down("rides")).alias("down_wait"),
+        F.try_divide(elsewhere("waits"), elsewhere("rides")).alias("up_wait"),
+        F.try_divide(down("ratings"), down("rated")).alias("down_rating"),
+        F.try_divide(elsewhere("ratings"), elsewhere("rated")).alias("up_rating"),
+    ).where("down_hours > 0")
 
 
 SHIFT = "attraction_id long, shift_date date, ratings_before long, ratings_after long, mean_before double, mean_after double, explained_share double"
