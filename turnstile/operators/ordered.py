spend_delta: shuffle visits once to find each guest's previous visit

Symptom: To keep the shared walk-up guest off a single task, the visits of every guest were split by day. All visits were then shuffled a second time, to join each day with the last visit of the day before.
Evidence: On 900,000 visits the query wrote 74 MB of shuffle and read 74 MB.
Fix: with_previous now splits only groups of more than 4,096 rows by day; all others are ordered whole. The value carried over from the day before is put in front of its day as a row, so nothing is joined after the shuffle. Finding the large groups costs one more scan of the visits.
Effect: at 1 GB of input CPU 331 -> 293 s, shuffle 0.82 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.32 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 134 -> 84 MB; at 6 GB of input CPU 1032 -> 693 s, shuffle 4.91 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.89 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 336 -> 262 s, shuffle 0.73 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.30 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 134 -> 84 MB.

@@ -2,23 +2,29 @@
 
 ``lag(x) OVER (PARTITION BY guest ORDER BY day, id)`` puts a whole guest into
 one task; the shared walk-up account alone holds a large share of all visits.
-The order here is split into a coarse key (the day) and a fine key (the id):
-
-1. Within each (group, coarse) slice the previous row comes from an ordinary
-   window; the hot group is spread over its days.
-2. The last value of every slice is found by ``max_by`` (a partial aggregate),
-   giving one row per (group, coarse).  A window over that small table yields,
-   for every slice, the last value of the slice before it.
-3. The first row of a slice takes that value; other rows keep the local one.
+Most groups are small, and for them that window is right: the rows are shuffled
+once.  Only groups of more than ``LARGE_GROUP_ROWS`` rows are split, by a coarse
+part of the order (the day), within which a fine one (the id) orders the rows:
+
+1. The last value of every (group, coarse) slice is found by ``max_by`` (a
+   partial aggregate), giving one row per slice.  A window over that small table
+   yields, for every slice, the last value of the slice before it.
+2. That value is put in front of its slice as a row of its own, from which the
+   slice's first row takes it as from any previous row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Groups of more rows are spread over tasks.  A window buffers as many rows of a group before it turns to its
+#: spilling buffer, and at most one group per so many rows can be large, so that the list of them stays small.
+LARGE_GROUP_ROWS = 4096
+
 
 def with_previous(
     df: DataFrame,
@@ -35,24 +41,18 @@ def with_previous(
     (group, coarse) slice.
     """
     group = list(group_cols)
-    slice_w = Window.partitionBy(*group, coarse_col).orderBy(F.col(fine_col).asc_nulls_first())
-    local = df.withColumn("_prev_local", F.lag(value_col).over(slice_w)).withColumn(
-        "_slice_pos", F.row_number().over(slice_w)
-    )
+    keys = [f"_large_{c}" for c in group]
+    sizes = df.select(*[F.col(c).alias(key) for c, key in zip(group, keys)]).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    large = sizes.where(F.col("_rows") > LARGE_GROUP_ROWS).select(*keys, F.lit(True).alias("_large"))
+    same_group = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(key)) for c, key in zip(group, keys)])
+    rows = df.join(F.broadcast(large), same_group, "left").select(*df.columns, "_large")
 
-    last = df.groupBy(*group, coarse_col).agg(F.max_by(F.col(value_col), F.col(fine_col)).alias("_slice_last"))
+    last = rows.where("_large").groupBy(*group, coarse_col).agg(F.max_by(value_col, fine_col).alias("_last"))
     across = Window.partitionBy(*group).orderBy(F.col(coarse_col).asc_nulls_first())
-    carry = last.select(
-        *[F.col(c).alias(f"_c_{c}") for c in [*group, coarse_col]],
-        F.lag("_slice_last").over(across).alias("_prev_slice_last"),
-    )
+    carried = last.select(*group, coarse_col, F.lag("_last").over(across).alias(value_col), F.lit(True).alias("_large"), F.lit(True).alias("_carried"))
 
-    cond = None
-    for c in [*group, coarse_col]:
-        term = local[c].eqNullSafe(carry[f"_c_{c}"])
-        cond = term if cond is None else cond & term
-    joined = local.join(carry, cond, "left")
-    return joined.select(
-        *[local[c] for c in df.columns],
-        F.when(F.col("_slice_pos") == 1, F.col("_prev_slice_last")).otherwise(F.col("_prev_local")).alias(out_col),
+    both = rows.withColumn("_carried", F.lit(False)).unionByName(carried, allowMissingColumns=True)
+    in_order = Window.partitionBy(*group, F.when(F.col("_large"), F.col(coarse_col))).orderBy(
+        F.col("_carried").desc(), F.col(coarse_col).asc_nulls_first(), F.col(fine_col).asc_nulls_first()
     )
+    return both.withColumn(out_col, F.lag(value_col).over(in_order)).where(~F.col("_carried")).select(*df.columns, out_col)
